@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 
 from tally.functions import counters as fx
 from tally.operators.catalog import CatalogSpec
+from tally.session import materialize
 
 STATUS_OK = "ok"
 STATUS_ARITY = "incorrect counts of headers and values"
@@ -81,30 +82,92 @@ def clean_counter_lines(samples: DataFrame, ids: Sequence[str] = ("arrival_seq",
     )
 
 
-def parse_samples(samples: DataFrame) -> DataFrame:
-    """Adds header and value parts, the arity check, identity and minute."""
-    return samples.withColumns(
+MAX_BROADCAST_LAYOUTS = 200_000
+
+
+def header_layouts(samples: DataFrame, spec: CatalogSpec | None = None) -> DataFrame:
+    """One row per distinct header line with everything that depends on it alone.
+
+    Headers repeat for every sample of a server layout, so splitting them,
+    naming counters and matching them to the catalog happens once per layout
+    instead of once per sample.  With a catalog, ``targets`` lists every
+    (position, table, field) the layout feeds, ``tables`` the distinct tables,
+    and ``ambiguous`` whether two positions feed one column.
+    """
+    layouts = samples.select(F.col("header").alias("_layout")).distinct()
+    parts = layouts.select("_layout", fx.header_parts("_layout").alias("header_parts"))
+    out = parts.select(
+        "_layout",
+        "header_parts",
+        F.size("header_parts").alias("_n_parts"),
+        fx.server_name(F.col("header_parts")).alias("server_name"),
+        F.transform("header_parts", lambda h: fx.counter_name(h)).alias("counter_names"),
+    )
+    if spec is None:
+        return out
+    catalog_map = spec.match_map()
+    targets = F.flatten(
+        F.transform(
+            F.coalesce(F.col("counter_names"), F.array().cast("array<string>")),
+            lambda name, i: F.transform(
+                F.coalesce(F.try_element_at(catalog_map, name), F.array().cast(_TARGETS)),
+                lambda t: F.struct(
+                    (i + 1).alias("position"),
+                    t["table_name"].alias("table_name"),
+                    t["field_name"].alias("field_name"),
+                ),
+            ),
+        )
+    )
+    out = out.withColumn("targets", targets)
+    t = F.col("targets")
+    placed = F.array_distinct(F.transform(t, lambda x: F.struct(x["table_name"], x["field_name"], x["position"])))
+    columns = F.array_distinct(F.transform(t, lambda x: F.struct(x["table_name"], x["field_name"])))
+    return out.withColumns(
         {
-            "header_parts": fx.header_parts("header"),
-            "value_parts": fx.value_parts("values"),
+            "layout_tables": F.array_distinct(F.transform(t, lambda x: x["table_name"])),
+            "ambiguous": F.size(columns) < F.size(placed),
         }
-    ).withColumns(
+    )
+
+
+def _attach_layouts(samples: DataFrame, layouts: DataFrame, checked: bool) -> DataFrame:
+    if checked:
+        layouts = materialize(layouts)
+        if layouts.count() <= MAX_BROADCAST_LAYOUTS:
+            layouts = F.broadcast(layouts)
+    joined = samples.join(layouts, F.col("header").eqNullSafe(F.col("_layout")), "left")
+    return joined.drop("_layout")
+
+
+def parse_samples(
+    samples: DataFrame, spec: CatalogSpec | None = None, checked_broadcast: bool = False
+) -> DataFrame:
+    """Adds header and value parts, the arity check, identity and minute.
+
+    Header work comes from ``header_layouts`` joined back on the header text.
+    With ``checked_broadcast`` the layout table is materialized, counted and
+    broadcast when small (it is: one row per server layout); otherwise AQE
+    chooses the join at run time and splits skewed partitions.
+    """
+    joined = _attach_layouts(samples, header_layouts(samples, spec), checked_broadcast)
+    with_values = joined.withColumn("value_parts", fx.value_parts("values"))
+    return with_values.withColumns(
         {
-            "arity_ok": F.size("header_parts") == F.size("value_parts"),
-            "server_name": fx.server_name(F.col("header_parts")),
+            "arity_ok": F.coalesce(F.col("_n_parts") == F.size("value_parts"), F.lit(False)),
             "host_key": fx.host_key("host_name"),
             "date_time_key": fx.sample_minute(F.col("value_parts")),
         }
-    )
+    ).drop("_n_parts")
 
 
 def counters(parsed: DataFrame) -> Column:
     """Per sample (when its counts agree): position, counter name and value text of each part."""
     zipped = F.transform(
-        F.col("header_parts"),
-        lambda h, i: F.struct(
+        F.col("counter_names"),
+        lambda name, i: F.struct(
             (i + 1).alias("position"),
-            fx.counter_name(h).alias("counter_name"),
+            name.alias("counter_name"),
             F.try_element_at(F.col("value_parts"), i + 1).alias("value_text"),
         ),
     )
@@ -123,49 +186,37 @@ def zip_counters(parsed: DataFrame, ids: Sequence[str] = ("arrival_seq",)) -> Da
     )
 
 
-def matched_counters(spec: CatalogSpec) -> Column:
-    """Per sample: every (position, value text, table, field) the catalog maps a counter to."""
-    catalog_map = spec.match_map()
-    per_counter = F.transform(
-        F.coalesce(F.col("_counters"), F.array().cast("array<struct<position:int,counter_name:string,value_text:string>>")),
-        lambda c: F.transform(
-            F.coalesce(
-                F.try_element_at(catalog_map, c["counter_name"]), F.array().cast(_TARGETS)
-            ),
+_MATCHED = "array<struct<position:int,value_text:string,table_name:string,field_name:string>>"
+
+
+def match_samples(parsed: DataFrame) -> DataFrame:
+    """Adds the matched counters, matched tables and the pre-duplicate outcome.
+
+    ``parsed`` must come from ``parse_samples`` with a catalog.  Per sample
+    only the layout's matched positions are read out of the value parts.
+    """
+    matched = F.when(
+        F.col("arity_ok"),
+        F.transform(
+            "targets",
             lambda t: F.struct(
-                c["position"].alias("position"),
-                c["value_text"].alias("value_text"),
+                t["position"].alias("position"),
+                F.try_element_at(F.col("value_parts"), t["position"]).alias("value_text"),
                 t["table_name"].alias("table_name"),
                 t["field_name"].alias("field_name"),
             ),
         ),
-    )
-    return F.flatten(per_counter)
-
-
-def match_samples(parsed: DataFrame, spec: CatalogSpec) -> DataFrame:
-    """Adds the matched counters, matched tables and the pre-duplicate outcome."""
-    with_matches = parsed.withColumn("_counters", counters(parsed)).withColumn(
-        "matched", matched_counters(spec)
-    ).drop("_counters")
-    m = F.col("matched")
-    placed = F.array_distinct(
-        F.transform(m, lambda x: F.struct(x["table_name"], x["field_name"], x["position"]))
-    )
-    columns = F.array_distinct(F.transform(m, lambda x: F.struct(x["table_name"], x["field_name"])))
-    bad_value = F.exists(m, lambda x: fx.is_bad_value(x["value_text"]))
+    ).otherwise(F.array().cast(_MATCHED))
+    with_matches = parsed.withColumn("matched", matched)
+    bad_value = F.exists("matched", lambda x: fx.is_bad_value(x["value_text"]))
     pre_status = (
-        F.when(~F.coalesce(F.col("arity_ok"), F.lit(False)), F.lit(STATUS_ARITY))
+        F.when(~F.col("arity_ok"), F.lit(STATUS_ARITY))
         .when(F.col("date_time_key").isNull(), F.lit(STATUS_BAD_TIMESTAMP))
         .when(bad_value, F.lit(STATUS_BAD_VALUE))
-        .when(F.size(columns) < F.size(placed), F.lit(STATUS_AMBIGUOUS))
-    )
-    return with_matches.withColumns(
-        {
-            "tables": F.array_distinct(F.transform(m, lambda x: x["table_name"])),
-            "pre_status": pre_status,
-        }
+        .when(F.col("ambiguous"), F.lit(STATUS_AMBIGUOUS))
     )
+    tables = F.when(F.col("arity_ok"), F.col("layout_tables")).otherwise(F.array().cast("array<string>"))
+    return with_matches.withColumns({"tables": tables, "pre_status": pre_status})
 
 
 def match_catalog(matched: DataFrame, ids: Sequence[str] = ("arrival_seq",)) -> DataFrame:
@@ -320,7 +371,7 @@ def plan_load(
     stored_keys: DataFrame | None = None,
 ) -> LoadPlan:
     """Build the lazy plan of loading ``samples`` against already stored keys."""
-    matched = match_samples(parse_samples(samples), spec)
+    matched = match_samples(parse_samples(samples, spec))
     cands = candidates(matched, ids, order)
     winners = first_arrivals(cands, ids)
     facts = new_facts(winners, stored_keys)

@@ -226,7 +226,7 @@ def sample_time_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample's counters mapped to catalog tables and columns."""
-    matched = ops.match_samples(ops.parse_samples(_samples(spark, data_dir)), _spec(spark, data_dir))
+    matched = ops.match_samples(ops.parse_samples(_samples(spark, data_dir), _spec(spark, data_dir)))
     return ops.match_catalog(matched)
 
 

@@ -153,7 +153,7 @@ class CounterWarehouse:
         spec = self.spec
         id_fields = [samples.schema[c] for c in ids]
         order_keys = [f"_order_{i}" for i in range(len(order))]
-        slim = ops.match_samples(ops.parse_samples(samples), spec).select(
+        slim = ops.match_samples(ops.parse_samples(samples, spec, checked_broadcast=True)).select(
             *ids,
             *[F.col(c).alias(k) for c, k in zip(order, order_keys)],
             "date_time_key",
