@@ -103,6 +103,27 @@ def session_segments(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) ->
     )
 
 
+def segment_partials(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:
+    """Mergeable per-segment partials of any slice of the events.
+
+    Flags and the engagement flag merge by ``max`` and the engagement time by
+    ``sum``, so partials of disjoint slices (for instance stream micro-batches)
+    combine exactly through ``merge_segments``.
+    """
+    return (
+        segment_inputs(events)
+        .groupBy(*SEGMENT_KEYS)
+        .agg(*funnel_flags(steps), F.max("engaged").alias("engaged"), F.sum("msec").alias("msec"))
+    )
+
+
+def merge_segments(partials: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:
+    """Combine segment partials into the rows ``session_segments`` returns."""
+    return partials.groupBy(*SEGMENT_KEYS).agg(
+        *[F.max(s).alias(s) for s in steps], *engagement_totals()
+    )
+
+
 def landing_pages(events: DataFrame) -> DataFrame:
     """User, session and landing path of every ``session_start`` event (no dedup)."""
     starts = filter_events(events, ["session_start"])
@@ -138,6 +159,11 @@ def landing_page_report(events: DataFrame, by: Sequence[str] = ("page",)) -> Dat
     return landing_join(events).groupBy(*by).agg(*report_aggregates())
 
 
+def report_from_parts(segments: DataFrame, pages: DataFrame, by: Sequence[str] = ("page",)) -> DataFrame:
+    """The landing page report from already built segments and landing rows."""
+    return join_landing_pages(segments, pages).groupBy(*by).agg(*report_aggregates())
+
+
 def landing_page_conversion(events: DataFrame) -> DataFrame:
     """The report by date, source, medium, campaign and page, with the conversion rate."""
     by = ["event_date", "source", "medium", "event_campaign", "page"]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from tally import schemas
 
@@ -21,3 +22,14 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the known raw tables from ``data_dir`` with its schema."""
     return scan_table(spark, table_path(data_dir, name), schemas.TABLES[name])
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a Parquet dataset with ``schema``; an absent path gives an empty DataFrame."""
+    try:
+        df = spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        df = spark.createDataFrame([], schema)
+    return df.select(*schema.fieldNames())

@@ -28,27 +28,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from tally import schemas
 from tally.operators import counters as ops
 from tally.operators import rolling
 from tally.operators.catalog import CatalogSpec
 from tally.session import materialize
+from tally.sources.tables import read_or_empty
 
 DAY_PARTITION = "label_yyyy_mm_dd"
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        df = spark.read.schema(schema).parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        df = spark.createDataFrame([], schema)
-    return df.select(*schema.fieldNames())
-
-
 @dataclass
 class LoadResult:
     """Outcome of one load: statuses as stored, and the new fact rows (long metrics map)."""
@@ -97,20 +87,20 @@ class CounterWarehouse:
 
     # readers
     def read_facts(self, table: str) -> DataFrame:
-        return _read_or_empty(self.spark, self.fact_path(table), self.fact_schema(table))
+        return read_or_empty(self.spark, self.fact_path(table), self.fact_schema(table))
 
     def read_time(self) -> DataFrame:
-        return _read_or_empty(self.spark, self.time_path, schemas.TIME_DIMENSION)
+        return read_or_empty(self.spark, self.time_path, schemas.TIME_DIMENSION)
 
     def read_hosts(self) -> DataFrame:
-        return _read_or_empty(self.spark, self.host_path, schemas.HOST_DIMENSION)
+        return read_or_empty(self.spark, self.host_path, schemas.HOST_DIMENSION)
 
     def read_errors(self) -> DataFrame:
         schema = T.StructType(schemas.ETL_ERRORS.fields + [T.StructField("load_id", T.LongType())])
-        return _read_or_empty(self.spark, self.errors_path, schema)
+        return read_or_empty(self.spark, self.errors_path, schema)
 
     def read_statuses(self, ids: Sequence[T.StructField]) -> DataFrame:
-        return _read_or_empty(self.spark, self.status_path, self.status_schema(ids))
+        return read_or_empty(self.spark, self.status_path, self.status_schema(ids))
 
     def stored_keys(self, days: Sequence[str]) -> DataFrame:
         """Fact keys (with their load) stored on the given days, over all tables.
