@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tally.operators import revenue as ops
-from tally.session import prepare
+from tally.session import prepare, scratch_dir
+from tally.sources.ledger import LedgerStore
 from tally.sources.tables import read_table
 
 
@@ -105,3 +107,29 @@ def ledger_users_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 def paid_user_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users listed more than once in the users table."""
     return ops.paid_user_duplicates(_users(spark, data_dir))
+
+
+def payment_batches(payments: DataFrame, parts: int = 3) -> list[DataFrame]:
+    """Split payments into ``parts`` arrival batches by payment date (unknown dates last).
+
+    The cut dates are approximate quantiles computed by Spark; every row
+    falls in exactly one batch.
+    """
+    day = F.datediff(F.col("payment_date"), F.lit("1970-01-01").cast("date"))
+    probs = [i / parts for i in range(1, parts)]
+    cuts = payments.agg(F.percentile_approx(day, probs, 10_000)).first()[0] or []
+    batches, lower = [], None
+    for cut in [*cuts, None]:
+        cond = F.lit(True) if lower is None else day > F.lit(lower)
+        cond = cond & (day <= F.lit(cut)) if cut is not None else cond | day.isNull()
+        batches.append(payments.where(cond))
+        lower = cut
+    return batches
+
+
+def mrr_ledger_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored ledger after applying the payments as successive arrival batches."""
+    store = LedgerStore(spark, scratch_dir(spark, "mrr_ledger_refresh"))
+    for batch in payment_batches(_payments(spark, data_dir)):
+        store.apply(batch)
+    return store.read_ledger()

@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
@@ -8,6 +9,7 @@ from tally import schemas
 from tally.operators import revenue as ops
 from tally.plans import revenue as jobs
 from tally.plans import revenue_sql as sql
+from tally.sources.ledger import LedgerStore
 
 from .compare import assert_same_rows
 
@@ -151,3 +153,41 @@ def test_matches_reference_sql(spark, request, which, job, query):
     data_dir = request.getfixturevalue(which)
     n = assert_same_rows(job(spark, data_dir), query, data_dir)
     assert n > 0
+
+
+def _bucket_files(store):
+    out = {}
+    for d in sorted(os.listdir(store.ledger_path)):
+        if d.startswith("user_bucket="):
+            out[d] = sorted(os.listdir(os.path.join(store.ledger_path, d)))
+    return out
+
+
+def test_ledger_refresh_rewrites_only_touched_users(spark, tmp_dir):
+    store = LedgerStore(spark, tmp_dir, buckets=16)
+    first = _payments(
+        spark,
+        [
+            (1, D(2022, 1, 5), 10), (1, D(2022, 3, 5), 10), (2, D(2022, 1, 9), 7),
+            (3, D(2022, 2, 1), 4), (None, D(2022, 1, 1), 1), (4, None, 3), (5, D(2022, 1, 1), None),
+        ],
+    )
+    store.apply(first)
+    before = _bucket_files(store)
+    late = _payments(spark, [(1, D(2022, 2, 7), 6), (1, D(2022, 2, 8), 6)])
+    store.apply(late)
+    after = _bucket_files(store)
+    touched = f"user_bucket={store.spark.range(1).select(F.pmod(F.xxhash64(F.lit(1).cast('bigint')), F.lit(16))).first()[0]}"
+    assert {k: v for k, v in after.items() if k != touched} == {k: v for k, v in before.items() if k != touched}
+    assert after[touched] != before[touched]
+    both = first.unionByName(late)
+    want = ops.movement_ledger(ops.user_month_series(ops.monthly_revenue(both)))
+    assert sorted(map(tuple, store.read_ledger().collect()), key=repr) == sorted(
+        map(tuple, want.select(*ops.LEDGER_COLUMNS).collect()), key=repr
+    )
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_ledger_refresh_matches_reference_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_same_rows(jobs.mrr_ledger_refresh(spark, data_dir), sql.MOVEMENT_LEDGER_SQL, data_dir)
