@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tally.operators import web as ops
+from tally.operators.propensity import purchase_propensity
 from tally.session import prepare
 from tally.sources.shards import scan_date_shards
 from tally.sources.tables import read_table, table_path
@@ -101,3 +102,8 @@ def page_path(spark: SparkSession, data_dir: str) -> DataFrame:
 def web_events_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shard counts of raw-event defects."""
     return ops.web_events_quality(all_events(spark, data_dir))
+
+
+def purchase_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learned purchase probability of every session segment."""
+    return purchase_propensity(ops.session_segments(report_events(spark, data_dir)))

@@ -160,3 +160,24 @@ def test_matches_reference_sql(spark, request, which, job, query):
     data_dir = request.getfixturevalue(which)
     n = assert_same_rows(job(spark, data_dir), query, data_dir)
     assert n > 0
+
+
+def _auc(df, score):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    rows = df.select(F.col(score).cast("double").alias("s"), F.col("purchase").cast("double").alias("y"))
+    return BinaryClassificationEvaluator(rawPredictionCol="s", labelCol="y").evaluate(rows)
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_propensity_ranks_and_calibrates(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    scored = jobs.purchase_propensity_model(spark, data_dir).cache()
+    segments = jobs.session_segments(spark, data_dir)
+    assert scored.count() == segments.count()
+    stats = scored.agg(
+        F.avg("p_purchase"), F.avg("purchase"), F.min("p_purchase"), F.max("p_purchase")
+    ).first()
+    assert abs(stats[0] - stats[1]) <= 0.01
+    assert 0.0 <= stats[2] and stats[3] <= 1.0
+    assert _auc(scored, "p_purchase") >= _auc(segments, "engagement_time_msec") - 0.01
