@@ -194,7 +194,7 @@ def ingest_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_counter_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Header and value lines normalised as the collecting script does."""
+    """Header and value lines normalised the way a collector prepares them for loading."""
     return ops.clean_counter_lines(_samples(spark, data_dir))
 
 
