@@ -63,3 +63,17 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it has fewer partitions than that.
+
+    A small table stored as one Parquet row group scans as a single
+    partition, which would leave CPU-heavy parsing on one core.  Large inputs
+    already have at least as many splits as cores and are returned as they
+    are, with no shuffle added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

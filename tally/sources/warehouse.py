@@ -33,7 +33,7 @@ from tally import schemas
 from tally.operators import counters as ops
 from tally.operators import rolling
 from tally.operators.catalog import CatalogSpec
-from tally.session import materialize
+from tally.session import materialize, spread
 from tally.sources.tables import read_or_empty
 
 DAY_PARTITION = "label_yyyy_mm_dd"
@@ -143,6 +143,7 @@ class CounterWarehouse:
         spec = self.spec
         id_fields = [samples.schema[c] for c in ids]
         order_keys = [f"_order_{i}" for i in range(len(order))]
+        samples = spread(samples)
         slim = ops.match_samples(ops.parse_samples(samples, spec, checked_broadcast=True)).select(
             *ids,
             *[F.col(c).alias(k) for c, k in zip(order, order_keys)],
