@@ -188,6 +188,8 @@ class CounterWarehouse:
             derived = rolling.derive(rows, spec, table, history, lookback_minutes)
             out = derived.withColumn("load_id", F.lit(load_id).cast("long"))
             out = out.select(*self.fact_schema(table).fieldNames())
+            # rebalance: about one file per day when small; AQE splits a large day over tasks
+            out = out.hint("rebalance", DAY_PARTITION)
             out.write.mode("append").partitionBy(DAY_PARTITION).parquet(self.fact_path(table))
 
         new_minutes = materialize(
