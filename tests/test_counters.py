@@ -1,3 +1,4 @@
+import math
 import os
 
 import pytest
@@ -195,3 +196,62 @@ def test_errors_match_reference_sql(spark, request, which):
     data_dir = request.getfixturevalue(which)
     errors = jobs.counter_errors(spark, data_dir)
     assert_same_rows(errors, sql.COUNTER_ERRORS_SQL, data_dir, ["host", "error_code", "error_message"])
+
+
+def _naive_derived_sql(table, spec, lookback_s):
+    """Plain windows over a whole host (or the whole fleet): the definition, without buckets."""
+    host = "partition by server_name, host_name order by secs"
+    cols = []
+    for d in spec.derived[table]:
+        if d.kind == "window":
+            expr = f"{d.formula} over ({host} range between {lookback_s} preceding and current row)"
+        elif d.kind == "delta":
+            prev = f"last_value({d.formula}) over ({host} range between {lookback_s} preceding and 1 preceding)"
+            expr = f"{d.formula} - {prev}"
+        elif d.kind == "fleet":
+            expr = f"{d.formula} over (order by secs range between {lookback_s} preceding and current row)"
+        else:
+            expr = d.formula
+        cols.append(
+            f"case when list_contains(matched, '{d.source_field}') then ({expr}) end as {d.name}"
+        )
+    return f"select server_name, host_name, date_time_key, {', '.join(cols)} from facts"
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_rolling_metrics_match_unbucketed_windows(spark, request, which):
+    import duckdb
+
+    data_dir = request.getfixturevalue(which)
+    wh, result = jobs.load_counter_samples(spark, data_dir, "rolling-check")
+    spec = wh.spec
+    matched = result.facts.select(
+        "table_name", "date_time_key", "server_name", "host_name", F.map_keys("metrics").alias("matched")
+    )
+    checked = 0
+    for table in spec.tables:
+        if not spec.derived[table]:
+            continue
+        names = [d.name for d in spec.derived[table]]
+        stored = wh.read_facts(table).join(
+            matched.where(F.col("table_name") == table).drop("table_name"),
+            ["date_time_key", "server_name", "host_name"],
+        )
+        facts = stored.withColumn("secs", F.unix_seconds("date_time_key")).toPandas()
+        got = {
+            (r.server_name, r.host_name, r.date_time_key): [getattr(r, n) for n in names]
+            for r in facts.itertuples()
+        }
+        con = duckdb.connect()
+        con.register("facts", facts)
+        want = con.execute(_naive_derived_sql(table, spec, 610 * 60)).fetchall()
+        assert len(want) == len(got)
+        for server, host, key, *values in want:
+            have = got[(server, host, key.replace(tzinfo=None) if hasattr(key, "tzinfo") else key)]
+            for n, a, b in zip(names, values, have):
+                if a is None or b is None or (isinstance(b, float) and math.isnan(b)):
+                    assert (a is None) == (b is None or math.isnan(b)), (table, n, key, a, b)
+                else:
+                    assert math.isclose(float(a), b, rel_tol=1e-9, abs_tol=1e-9), (table, n, key, a, b)
+                checked += 1
+    assert checked > 0
