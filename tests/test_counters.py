@@ -10,6 +10,8 @@ from tally.operators import counters as ops
 from tally.plans import counters as jobs
 from tally.plans import counters_sql as sql
 from tally.sources.logs import latest_samples, read_counter_logs, read_log_lines
+from tally.operators.stats import exact_median
+from tally.sources.tables import read_table as read_table_for
 from tally.sources.warehouse import CounterWarehouse
 
 from .compare import assert_same_rows
@@ -218,16 +220,21 @@ def _naive_derived_sql(table, spec, lookback_s):
     return f"select server_name, host_name, date_time_key, {', '.join(cols)} from facts"
 
 
-@pytest.mark.parametrize("which", ["sf01", "odd"])
-def test_rolling_metrics_match_unbucketed_windows(spark, request, which):
+def _matched_keys(*results):
+    out = None
+    for r in results:
+        part = r.facts.select(
+            "table_name", "date_time_key", "server_name", "host_name", F.map_keys("metrics").alias("matched")
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def _check_against_naive(wh, matched, context_loads=None, checked_loads=None):
+    """Compare stored derived values with plain windows over the stored rows of ``context_loads``."""
     import duckdb
 
-    data_dir = request.getfixturevalue(which)
-    wh, result = jobs.load_counter_samples(spark, data_dir, "rolling-check")
     spec = wh.spec
-    matched = result.facts.select(
-        "table_name", "date_time_key", "server_name", "host_name", F.map_keys("metrics").alias("matched")
-    )
     checked = 0
     for table in spec.tables:
         if not spec.derived[table]:
@@ -237,9 +244,11 @@ def test_rolling_metrics_match_unbucketed_windows(spark, request, which):
             matched.where(F.col("table_name") == table).drop("table_name"),
             ["date_time_key", "server_name", "host_name"],
         )
+        if context_loads is not None:
+            stored = stored.where(F.col("load_id").isin(context_loads))
         facts = stored.withColumn("secs", F.unix_seconds("date_time_key")).toPandas()
         got = {
-            (r.server_name, r.host_name, r.date_time_key): [getattr(r, n) for n in names]
+            (r.server_name, r.host_name, r.date_time_key): ([getattr(r, n) for n in names], r.load_id)
             for r in facts.itertuples()
         }
         con = duckdb.connect()
@@ -247,11 +256,36 @@ def test_rolling_metrics_match_unbucketed_windows(spark, request, which):
         want = con.execute(_naive_derived_sql(table, spec, 610 * 60)).fetchall()
         assert len(want) == len(got)
         for server, host, key, *values in want:
-            have = got[(server, host, key.replace(tzinfo=None) if hasattr(key, "tzinfo") else key)]
+            have, load = got[(server, host, key)]
+            if checked_loads is not None and load not in checked_loads:
+                continue
             for n, a, b in zip(names, values, have):
                 if a is None or b is None or (isinstance(b, float) and math.isnan(b)):
                     assert (a is None) == (b is None or math.isnan(b)), (table, n, key, a, b)
                 else:
                     assert math.isclose(float(a), b, rel_tol=1e-9, abs_tol=1e-9), (table, n, key, a, b)
                 checked += 1
-    assert checked > 0
+    return checked
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_rolling_metrics_match_unbucketed_windows(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    wh, result = jobs.load_counter_samples(spark, data_dir, "rolling-check")
+    assert _check_against_naive(wh, _matched_keys(result)) > 0
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_second_load_sees_history_and_first_load_stays(spark, request, tmp_dir, which):
+    data_dir = request.getfixturevalue(which)
+    samples = read_table_for(spark, data_dir, "counter_samples")
+    spec = cat.compile_catalog(read_table_for(spark, data_dir, "etl_fields"))
+    wh = CounterWarehouse(spark, tmp_dir, spec)
+    median = exact_median(samples, "arrival_seq")
+    first = wh.load(samples.where(F.col("arrival_seq") <= median), load_id=1)
+    second = wh.load(samples.where(F.col("arrival_seq") > median), load_id=2)
+    matched = _matched_keys(first, second)
+    assert _check_against_naive(wh, matched, context_loads=[1], checked_loads=[1]) > 0
+    assert _check_against_naive(wh, matched, context_loads=None, checked_loads=[2]) > 0
+    loaded = {r[0]: r[1] for r in wh.read_statuses([samples.schema["arrival_seq"]]).groupBy("load_id").count().collect()}
+    assert sum(loaded.values()) == samples.count()
