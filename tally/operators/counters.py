@@ -352,6 +352,41 @@ def wide_facts(facts: DataFrame, spec: CatalogSpec, table: str) -> DataFrame:
     )
 
 
+def hourly_rollup(values: DataFrame) -> DataFrame:
+    """Per metric, host and hour: minutes with a value, and their average, minimum and maximum."""
+    known = values.where(F.col("value").isNotNull())
+    return known.groupBy(
+        "table_name",
+        "field_name",
+        "server_name",
+        "host_name",
+        F.date_trunc("hour", "date_time_key").alias("date_time_hour_key"),
+    ).agg(
+        F.count("value").alias("minutes"),
+        F.avg("value").alias("avg_value"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+    )
+
+
+def daily_percentiles(values: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per metric and day over the fleet: approximate median and 95th percentile.
+
+    ``percentile_approx`` keeps a bounded sketch per group and merges partial
+    sketches map-side, so a busy metric never gathers its values in one task;
+    the rank error is at most ``n / accuracy``.
+    """
+    known = values.where(F.col("value").isNotNull())
+    q = F.percentile_approx("value", [0.5, 0.95], accuracy)
+    agg = known.groupBy(
+        "table_name", "field_name", F.date_trunc("day", "date_time_key").alias("date_time_day_key")
+    ).agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
+    return agg.select(
+        "table_name", "field_name", "date_time_day_key", "n",
+        F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"),
+    )
+
+
 @dataclass
 class LoadPlan:
     """Lazy pieces of one load, before anything is written."""

@@ -136,33 +136,13 @@ def fleet_rolling_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def counter_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly count, average, minimum and maximum of every loaded metric per host."""
     _, result = load_counter_samples(spark, data_dir, "counter_hourly_rollup")
-    values = fact_values(result.facts).where(F.col("value").isNotNull())
-    return values.groupBy(
-        "table_name",
-        "field_name",
-        "server_name",
-        "host_name",
-        F.date_trunc("hour", "date_time_key").alias("date_time_hour_key"),
-    ).agg(
-        F.count("value").alias("minutes"),
-        F.avg("value").alias("avg_value"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    )
+    return ops.hourly_rollup(fact_values(result.facts))
 
 
 def counter_daily_percentiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate daily median and 95th percentile of each metric over the fleet."""
     _, result = load_counter_samples(spark, data_dir, "counter_daily_percentiles")
-    values = fact_values(result.facts).where(F.col("value").isNotNull())
-    q = F.percentile_approx("value", [0.5, 0.95], accuracy)
-    agg = values.groupBy(
-        "table_name", "field_name", F.date_trunc("day", "date_time_key").alias("date_time_day_key")
-    ).agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
-    return agg.select(
-        "table_name", "field_name", "date_time_day_key", "n",
-        F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"),
-    )
+    return ops.daily_percentiles(fact_values(result.facts), accuracy)
 
 
 # lazy pieces of the load plan

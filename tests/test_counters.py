@@ -289,3 +289,40 @@ def test_second_load_sees_history_and_first_load_stays(spark, request, tmp_dir,
     assert _check_against_naive(wh, matched, context_loads=None, checked_loads=[2]) > 0
     loaded = {r[0]: r[1] for r in wh.read_statuses([samples.schema["arrival_seq"]]).groupBy("load_id").count().collect()}
     assert sum(loaded.values()) == samples.count()
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_rollups_match_brute_force(spark, request, which):
+    import duckdb
+
+    data_dir = request.getfixturevalue(which)
+    _, result = jobs.load_counter_samples(spark, data_dir, "rollup-check")
+    values = jobs.fact_values(result.facts).cache()
+    long = values.toPandas()
+    con = duckdb.connect()
+    con.execute("set TimeZone = 'UTC'")
+    con.register("v", long)
+    hourly = con.execute(
+        "select table_name, field_name, server_name, host_name, date_trunc('hour', date_time_key) h, "
+        "count(value), avg(value), min(value), max(value) from v where value is not null group by all"
+    ).fetchall()
+    want = {tuple(r[:5]): r[5:] for r in hourly}
+    got = ops.hourly_rollup(values).collect()
+    assert len(got) == len(want)
+    for r in got:
+        w = want[(r.table_name, r.field_name, r.server_name, r.host_name, r.date_time_hour_key)]
+        assert r.minutes == w[0] and r.min_value == w[2] and r.max_value == w[3]
+        assert math.isclose(r.avg_value, w[1], rel_tol=1e-9, abs_tol=1e-9)
+
+    accuracy = 10000
+    for r in ops.daily_percentiles(values, accuracy).collect():
+        day = con.execute(
+            "select list(value) from v where value is not null and table_name = ? and field_name = ? "
+            "and date_trunc('day', date_time_key) = ?",
+            [r.table_name, r.field_name, r.date_time_day_key],
+        ).fetchone()[0]
+        assert len(day) == r.n
+        slack = r.n / accuracy + 1
+        for q, p in ((0.5, r.p50), (0.95, r.p95)):
+            assert sum(x <= p for x in day) >= q * r.n - slack
+            assert sum(x < p for x in day) <= q * r.n + slack
