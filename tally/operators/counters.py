@@ -83,6 +83,9 @@ def clean_counter_lines(samples: DataFrame, ids: Sequence[str] = ("arrival_seq",
 
 
 MAX_BROADCAST_LAYOUTS = 200_000
+# a layout row holds its header text about four times over (text, parts, names, targets)
+MAX_BROADCAST_LAYOUT_BYTES = 128 * 1024 * 1024
+LAYOUT_BYTES_PER_HEADER_CHAR = 4
 
 
 def header_layouts(samples: DataFrame, spec: CatalogSpec | None = None) -> DataFrame:
@@ -134,7 +137,9 @@ def header_layouts(samples: DataFrame, spec: CatalogSpec | None = None) -> DataF
 def _attach_layouts(samples: DataFrame, layouts: DataFrame, checked: bool) -> DataFrame:
     if checked:
         layouts = materialize(layouts)
-        if layouts.count() <= MAX_BROADCAST_LAYOUTS:
+        rows, chars = layouts.agg(F.count(F.lit(1)), F.sum(F.length("_layout"))).first()
+        size = (chars or 0) * LAYOUT_BYTES_PER_HEADER_CHAR
+        if rows <= MAX_BROADCAST_LAYOUTS and size <= MAX_BROADCAST_LAYOUT_BYTES:
             layouts = F.broadcast(layouts)
     joined = samples.join(layouts, F.col("header").eqNullSafe(F.col("_layout")), "left")
     return joined.drop("_layout")
@@ -146,8 +151,9 @@ def parse_samples(
     """Adds header and value parts, the arity check, identity and minute.
 
     Header work comes from ``header_layouts`` joined back on the header text.
-    With ``checked_broadcast`` the layout table is materialized, counted and
-    broadcast when small (it is: one row per server layout); otherwise AQE
+    With ``checked_broadcast`` the layout table is materialized, its rows and
+    header bytes are counted, and it is broadcast when both are small (it is:
+    one row per server layout); otherwise AQE
     chooses the join at run time and splits skewed partitions.
     """
     joined = _attach_layouts(samples, header_layouts(samples, spec), checked_broadcast)
