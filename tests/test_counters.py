@@ -1,3 +1,4 @@
+import datetime as dt
 import math
 import os
 
@@ -326,3 +327,44 @@ def test_rollups_match_brute_force(spark, request, which):
         for q, p in ((0.5, r.p50), (0.95, r.p95)):
             assert sum(x <= p for x in day) >= q * r.n - slack
             assert sum(x < p for x in day) <= q * r.n + slack
+
+
+def _host(path):
+    import re
+
+    m = re.search(r"host_name=([^/]*)", path)
+    return m.group(1) or None if m else None
+
+
+def _brute_force_latest(pairs):
+    best = {}
+    for path, no, header, values in pairs:
+        first = values.split(",")[0].replace('"', "")[:19]
+        try:
+            ts = dt.datetime.strptime(first, "%m/%d/%Y %H:%M:%S")
+        except ValueError:
+            continue
+        if path not in best or (ts, no) > best[path][0]:
+            best[path] = ((ts, no), (path, no, header, values))
+    return sorted(v[1] for v in best.values())
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_log_loads_match_brute_force_pairing(spark, request, tmp_dir, which):
+    data_dir = request.getfixturevalue(which)
+    lines = [tuple(r) for r in read_table_for(spark, data_dir, "perf_log_lines").collect()]
+    pairs = _brute_force_pairs(lines)
+    spec = cat.compile_catalog(read_table_for(spark, data_dir, "etl_fields"))
+    schema = "log_path string, line_no bigint, host_name string, header string, values string"
+    for i, (chosen, job) in enumerate(
+        [(pairs, jobs.counter_log_etl), (_brute_force_latest(pairs), jobs.counter_snapshot_etl)]
+    ):
+        samples = spark.createDataFrame([(p, n, _host(p), h, v) for p, n, h, v in chosen], schema)
+        wh = CounterWarehouse(spark, os.path.join(tmp_dir, str(i)), spec)
+        want = wh.load(
+            jobs.with_arrival_text(samples), load_id=0, ids=jobs.LOG_IDS, order=jobs.LOG_ORDER
+        ).statuses
+        cols = ["log_path", "line_no", "status"]
+        got = sorted(tuple(r) for r in job(spark, data_dir).select(*cols).collect())
+        assert got == sorted(tuple(r) for r in want.select(*cols).collect())
+        assert len(got) == len(chosen)
