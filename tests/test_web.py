@@ -104,7 +104,14 @@ def test_shard_range_reads_text_partitions(spark, tmp_dir, golden_events):
 
     df = scan_date_shards(spark, path, *ops.REPORT_SHARD_RANGE)
     assert df.count() == 9
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    # plan text truncates long metadata (the filter list grows with expression ids)
+    key = "spark.sql.maxMetadataStringLength"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "100000")
+    try:
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(key, before)
     assert "PartitionFilters" in plan and "2021231" in plan
 
 
