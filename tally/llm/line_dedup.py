@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tally.llm.batches import map_columns, quoted, utf8
+from tally.llm.storage import stored
 from tally.llm.words import BASE, INVERSE, located_words, mix, powers
-from tally.session import materialize
 
 MIN_WORDS = 8
 
@@ -171,7 +171,7 @@ def duplicate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         [line, T.StructField("hash", T.ArrayType(T.LongType())), T.StructField("halves", T.ArrayType(T.ArrayType(T.LongType())))]
     )
     found = map_columns(source, ["text"], ["doc_id", "text_hash"], hashed, _line_rows)
-    lines = materialize(_one_row_each(found, "hash", "halves"))
+    lines = stored(_one_row_each(found, "hash", "halves"))
     first = lines.groupBy("hash").agg(F.min(F.struct("place", "halves")).alias("first")).select("hash", "first.*")
     copies = (
         lines.select("hash", "place")
@@ -186,7 +186,7 @@ def duplicate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     neighbourhood = map_columns(
         source.join(wanted, same_document), ["text", "wanted"], ["doc_id", "text_hash"], keyed, _variant_rows
     )
-    near = _one_edit_apart(materialize(_one_row_each(neighbourhood, "key", "role")))
+    near = _one_edit_apart(stored(_one_row_each(neighbourhood, "key", "role")))
     return copies.unionByName(near.withColumn("exact", F.lit(False))).select(
         "place.*", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line").alias("first_line"), "exact"
     )

@@ -1,4 +1,4 @@
-"""Binary files that tasks write to and read from the shared storage."""
+"""Intermediate tables and binary files in the shared storage."""
 
 from __future__ import annotations
 
@@ -6,6 +6,20 @@ import uuid
 
 import numpy as np
 from pyarrow import fs
+from pyspark.sql import DataFrame
+
+from tally.session import scratch_dir
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and read it back from a new table in the shared scratch folder.
+
+    This cuts the lineage and survives the loss of executors.  Unlike a checkpoint, the
+    table is compressed and later reads take only the columns they need.
+    """
+    path = scratch_dir(df.sparkSession, "corpus")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def located(uri: str) -> tuple[fs.FileSystem, str]:
