@@ -42,7 +42,7 @@ def make_folder(uri: str) -> None:
 def create(uri: str):
     """Open a new file for writing bytes."""
     system, path = located(uri)
-    return system.open_output_stream(path)
+    return system.open_output_stream(path, compression=None)
 
 
 def read_array(uri: str, kind: str) -> np.ndarray:
@@ -50,5 +50,5 @@ def read_array(uri: str, kind: str) -> np.ndarray:
     system, path = located(uri)
     if isinstance(system, fs.LocalFileSystem):
         return np.memmap(path, dtype=kind, mode="r") if system.get_file_info(path).size else np.empty(0, kind)
-    with system.open_input_stream(path) as file:
+    with system.open_input_stream(path, compression=None) as file:
         return np.frombuffer(file.read(), dtype=kind)
