@@ -193,3 +193,26 @@ def decode_ids(encoded: DataFrame, model: str, keep: list[str], ids: str = "piec
         return lambda column: [[pieces.decode(np.array(x or [], dtype=np.int64)) for x in column.to_pylist()]]
 
     return map_columns(encoded, [ids], keep, fields, start)
+
+
+def encode_checked(docs: DataFrame, model: str, keep: list[str], text: str = "text") -> DataFrame:
+    """The columns ``keep`` with the ids of each text and whether decoding them gives the text back."""
+    fields = T.StructType(
+        [
+            T.StructField("piece_ids", T.ArrayType(T.IntegerType())),
+            T.StructField("n_pieces", T.LongType()),
+            T.StructField("restored", T.BooleanType()),
+        ]
+    )
+
+    def start():
+        pieces = load_model(model)
+
+        def work(column):
+            texts = [x or "" for x in column.to_pylist()]
+            ids = [pieces.encode(x) for x in texts]
+            return ids, [len(x) for x in ids], [pieces.decode(x) == text for x, text in zip(ids, texts, strict=True)]
+
+        return work
+
+    return map_columns(docs, [text], keep, fields, start)
