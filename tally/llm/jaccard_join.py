@@ -6,8 +6,9 @@ text has none and links with nothing.  Two texts link when their sets have a Jac
 similarity of at least ``percent`` / 100.  The result names, for each document, the
 smallest document id it reaches over links.
 
-The join is size-aware.  Shingles are ordered from rare to frequent, and two linked sets of
-sizes up to m must share k of the first m - ceil(percent * m / 100) + k shingles:
+The join is size-aware.  Shingles are ordered from rare to frequent, by the
+frequency of their rarest word, and two linked sets of sizes up to m must share k of the first
+m - ceil(percent * m / 100) + k shingles:
 
 * small sets emit every pair (k = 2) of those first shingles as a hashed key;
 * large sets go into inverted lists by single shingle (k = 1);
@@ -38,9 +39,9 @@ from tally.llm.words import mix, shingle_hashes, word_hashes
 
 WORDS = 5
 PERCENT = 80
-#: Slots in which all shingles of the corpus are counted, to order them by frequency.
-SLOT_BITS = 21
-CHUNK_BITS = 14
+#: Slots in which all words of the corpus are counted, to order shingles by frequency.
+SLOT_BITS = 23
+CHUNK_BITS = 16
 #: Sizes up to which small sets are considered, and the cost of a list entry in emitted pairs.
 LARGEST_SMALL = 1024
 SCAN_COST = 3.0
@@ -54,6 +55,11 @@ def shingle_set(data: bytes, words: int) -> np.ndarray:
     return np.unique(shingle_hashes(word_hashes(data, lower=True), words))
 
 
+def slot(words: np.ndarray) -> np.ndarray:
+    """The counter of each word."""
+    return (words >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
 def least_overlap(size: int, percent: int) -> int:
     """Shingles that a set of ``size`` shares at least with any set it links with."""
     return -(-percent * size // 100)
@@ -71,7 +77,7 @@ def choose_boundary(sizes: np.ndarray, percent: int) -> int:
     return int(np.argmin([below[b] + listed[percent * b // 100] for b in range(len(sizes) + 1)]))
 
 
-def _counted(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
+def _counted(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Frequency class of each slot, and how many texts have each size, over the whole corpus.
 
     Every task counts into a table of fixed size; the tables are summed by chunk in
@@ -80,44 +86,63 @@ def _counted(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
     width = 1 << CHUNK_BITS
 
     def count(batches):
-        slots, sizes = np.zeros(1 << SLOT_BITS, dtype=np.int64), np.zeros(width, dtype=np.int64)
+        slots, sizes = np.zeros(1 << SLOT_BITS, dtype="u1"), np.zeros(LARGEST_SMALL + 1, dtype="<i8")
         for batch in batches:
             for data in utf8(batch.column(0)):
-                found = shingle_hashes(word_hashes(data, lower=True), words)
-                np.add.at(slots, (found >> np.uint64(64 - SLOT_BITS)).astype(np.int64), 1)
+                found = word_hashes(data, lower=True)
+                places, times = np.unique(slot(found), return_counts=True)
+                slots[places] = np.minimum(slots[places] + times, 255)  # frequent enough for any order
                 sizes[min(len(found), LARGEST_SMALL)] += 1
-        rows = np.concatenate([slots, sizes]).astype("<u4").reshape(-1, width)
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(rows))), pa.array([r.tobytes() for r in rows])], names=["chunk", "counts"])
+        for chunk, counts in enumerate([*slots.reshape(-1, width), sizes]):
+            yield pa.RecordBatch.from_arrays([pa.array([chunk]), pa.array([counts.tobytes()])], names=["chunk", "counts"])
+
+    last = 1 << (SLOT_BITS - CHUNK_BITS)
 
     def add(batches):
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for chunk, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                total[chunk] = total.get(chunk, 0) + np.frombuffer(counts, dtype="<u4").astype("<i8")
-        rows = {c: (np.log2(x + 1).astype("u1") if c < 1 << (SLOT_BITS - CHUNK_BITS) else x).tobytes() for c, x in total.items()}
-        yield pa.RecordBatch.from_arrays([pa.array(rows.keys(), pa.int64()), pa.array(rows.values(), pa.binary())], names=["chunk", "counts"])
+                total[chunk] = total.get(chunk, 0) + np.frombuffer(counts, "<i8" if chunk == last else "u1").astype("<i8")
+        for chunk, counts in total.items():
+            row = counts if chunk == last else np.round(4 * np.log2(counts + 1)).astype("u1")
+            yield pa.RecordBatch.from_arrays([pa.array([chunk]), pa.array([row.tobytes()])], names=["chunk", "counts"])
 
     schema = "chunk long, counts binary"
     summed = docs.select("text").mapInArrow(count, schema).repartition("chunk").mapInArrow(add, schema).collect()
-    *slots, sizes = [r.counts for r in sorted(summed, key=lambda r: r.chunk)] or [b""]
-    return np.frombuffer(b"".join(slots), dtype="u1"), np.frombuffer(sizes, dtype="<i8")[: LARGEST_SMALL + 1]
+    *slots, sizes = [r.counts for r in sorted(summed, key=lambda r: r.chunk)] or [bytes(1 << SLOT_BITS), b""]
+    return np.frombuffer(b"".join(slots), dtype="u1"), np.frombuffer(sizes, dtype="<i8")
+
+
+def ordered_set(data: bytes, words: int, classes: np.ndarray) -> np.ndarray:
+    """Fingerprints of the distinct shingles of a text, from rare to frequent.
+
+    The upper bits hold the frequency class of the shingle's rarest word, which bounds its own.
+    """
+    found = word_hashes(data, lower=True)
+    if not len(found):
+        return found
+    shingles = shingle_hashes(found, words)
+    of_words = classes[slot(found)]
+    rank = np.min([of_words[i : i + len(shingles)] for i in range(len(found) - len(shingles) + 1)], axis=0)
+    return np.unique((rank.astype(np.uint64) << np.uint64(56)) | (shingles >> np.uint64(8)))
 
 
-def signature(found: np.ndarray, classes: np.ndarray, boundary: int, percent: int) -> np.ndarray:
-    """Keys under which a set meets every other set that it links with."""
+def signature(found: np.ndarray, boundary: int, percent: int) -> np.ndarray:
+    """Keys under which an ordered set meets every other set that it links with."""
     size = len(found)
     if size * (100 - percent) < percent:  # too small to link with a different set
         return np.empty(0, dtype=np.int64)
-    rank = classes[(found >> np.uint64(64 - SLOT_BITS)).astype(np.int64)].astype(np.uint64)
     rest = size - least_overlap(size, percent)
-    first = np.sort((rank << np.uint64(57)) | (mix(found) >> np.uint64(7)))[: rest + 2]
+    first = mix(found[: rest + 2])
     keys = []
     if size < boundary:
         a, b = np.triu_indices(len(first), 1)
-        keys.append(mix(first[a] * np.uint64(3) + mix(first[b])))
+        keys.append(mix(first[a] * np.uint64(3) + first[b]))
     if 100 * size >= percent * boundary:
-        keys.append(mix(first[: rest + 1]))
-    return np.concatenate(keys).view(np.int64)
+        keys.append(first[: rest + 1])
+    # Linked sets have sizes of one class or, near its end, of the next.
+    classes = {size.bit_length(), (100 * size // percent).bit_length()}
+    return np.concatenate([mix(k + np.uint64(c)) for c in sorted(classes) for k in keys]).view(np.int64)
 
 
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -181,7 +206,7 @@ def _compare_tiles(words: int, percent: int):
 
 def _families(sets: DataFrame) -> DataFrame:
     """``set`` and ``family`` of the sets that meet another one under some key."""
-    keyed = sets.select("set", F.explode("keys").alias("key"))
+    keyed = sets.select("set", F.explode("keys").alias("key")).repartition("key")
     met = keyed.groupBy("key").agg(F.min("set").alias("a"), F.max("set").alias("z")).where("a < z").select("key", "a")
     edges = keyed.join(met, "key").select("a", F.col("set").alias("b"))
     return connected_components(edges).select(F.col("node").alias("set"), F.col("component").alias("family"))
@@ -207,15 +232,15 @@ def jaccard_groups(
     if not 70 <= percent <= 100:
         raise ValueError("percent must lie between 70 and 100")
     docs = docs.select(F.col(quoted(doc_id)).alias("doc_id"), F.col(quoted(text)).alias("text"))
-    classes, sizes = _counted(docs, words)
+    classes, sizes = _counted(docs)
     boundary = choose_boundary(sizes, percent)
     shared = docs.sparkSession.sparkContext.broadcast(classes)
 
     def start():
         def work(column):
-            found = [shingle_set(data, words) for data in utf8(column)]
-            names = [int(mix(x.sum(keepdims=True) + np.uint64(len(x))).view(np.int64)[0]) if len(x) else None for x in found]
-            return [len(x) for x in found], names, [signature(x, shared.value, boundary, percent) for x in found]
+            found = [ordered_set(data, words, shared.value) for data in utf8(column)]
+            names = [int(mix(mix(x).sum(keepdims=True)).view(np.int64)[0]) if len(x) else None for x in found]
+            return [len(x) for x in found], names, [signature(x, boundary, percent) for x in found]
 
         return work
 
