@@ -168,7 +168,9 @@ def landing_page_conversion(events: DataFrame) -> DataFrame:
     """The report by date, source, medium, campaign and page, with the conversion rate."""
     by = ["event_date", "source", "medium", "event_campaign", "page"]
     report = landing_page_report(events, by)
-    rate = F.round(F.col("purchase_count") / F.col("count_of_session") * F.lit(100), 2)
+    # In decimals, since halves must round away from zero and binary fractions miss them.
+    purchases, sessions = (F.col(c).cast("decimal(18,0)") for c in ("purchase_count", "count_of_session"))
+    rate = F.round(purchases * 100 / sessions, 2)
     return report.select(
         *by,
         "count_of_session",

@@ -42,11 +42,11 @@ def monthly_revenue_stream(spark: SparkSession, payments: DataFrame, state: str)
     )
 
 
-def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_revenue(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Monthly revenue kept from ``game_payments`` read as a stream."""
     prepare(spark)
     stream = stream_table(spark, data_dir, "game_payments")
-    return monthly_revenue_stream(spark, stream, scratch_dir(spark, "stream_monthly_revenue"))
+    return monthly_revenue_stream(spark, stream, state or scratch_dir(spark, "stream_monthly_revenue"))
 
 
 # clickstream
@@ -76,19 +76,19 @@ def clickstream_stream(spark: SparkSession, events: DataFrame, state: str) -> tu
     return web_ops.merge_segments(partials), pages
 
 
-def stream_session_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_session_segments(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Session segments kept from ``web_events`` read as a stream."""
     prepare(spark)
     stream = stream_table(spark, data_dir, "web_events")
-    segments, _ = clickstream_stream(spark, stream, scratch_dir(spark, "stream_session_segments"))
+    segments, _ = clickstream_stream(spark, stream, state or scratch_dir(spark, "stream_session_segments"))
     return segments
 
 
-def stream_landing_page_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_landing_page_report(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Landing page report kept from ``web_events`` read as a stream."""
     prepare(spark)
     stream = stream_table(spark, data_dir, "web_events")
-    segments, pages = clickstream_stream(spark, stream, scratch_dir(spark, "stream_landing_page_report"))
+    segments, pages = clickstream_stream(spark, stream, state or scratch_dir(spark, "stream_landing_page_report"))
     return web_ops.report_from_parts(segments, pages)
 
 
@@ -110,10 +110,10 @@ def counter_ingest_stream(samples: DataFrame, warehouse: CounterWarehouse, state
     return warehouse.read_statuses(ids).select("arrival_seq", "status")
 
 
-def stream_counter_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_counter_ingest(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Counter samples loaded from ``counter_samples`` read as a stream."""
     prepare(spark)
-    state = scratch_dir(spark, "stream_counter_ingest")
+    state = state or scratch_dir(spark, "stream_counter_ingest")
     spec = compile_catalog(read_table(spark, data_dir, "etl_fields"))
     warehouse = CounterWarehouse(spark, f"{state}/warehouse", spec)
     stream = stream_table(spark, data_dir, "counter_samples")

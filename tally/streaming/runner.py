@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tally import schemas
-from tally.sources.tables import read_or_empty
+from tally.sources.tables import read_or_empty, table_path
 
 BATCH_COLUMN = "batch_id"
 
@@ -33,14 +33,24 @@ def stream_table(
 ) -> DataFrame:
     """Stream the Parquet files of table ``name`` from ``data_dir`` with its declared schema.
 
-    Tables are stored as ``<name>.parquet`` files under the folder (a stream
-    source must be a folder), so the file names are filtered by glob.  New
-    files that arrive later are picked up by the next trigger.
+    A table is a folder ``<name>.parquet`` of files, with or without partition
+    folders, or a single file of that name.  New files that arrive later are
+    picked up by the next trigger.
     """
-    reader = spark.readStream.schema(schemas.TABLES[name]).option("pathGlobFilter", f"{name}*.parquet")
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    if _is_folder(spark, path):
+        return reader.parquet(path)
+    # The source of a stream must be a folder, so a single file is picked from its parent.
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = located.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system.exists(located) and system.getFileStatus(located).isDirectory()
 
 
 def stream_folder(spark: SparkSession, folder: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:

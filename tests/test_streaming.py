@@ -126,3 +126,21 @@ def stream_source_batch(spark, live):
     """The rows the second micro-batch held, read back as a static DataFrame."""
     files = sorted(f for f in os.listdir(live) if f.startswith("part1-"))
     return spark.read.schema(schemas.COUNTER_SAMPLES).parquet(*[os.path.join(live, f) for f in files])
+
+
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_streams_read_tables_stored_as_folders_and_resume(spark, sf001, tmp_dir, partitioned):
+    events = read_table(spark, sf001, "web_events")
+
+    def add(first, end):
+        part = events.where(f"table_suffix >= '{first}' and table_suffix < '{end}'").repartition(3)
+        writer = part.write.mode("append")
+        (writer.partitionBy("table_suffix") if partitioned else writer).parquet(f"{tmp_dir}/web_events.parquet")
+
+    add("20210601", "20210701")
+    before = jobs.stream_session_segments(spark, tmp_dir, f"{tmp_dir}/state").count()
+    add("20210701", "20210801")
+    after = jobs.stream_session_segments(spark, tmp_dir, f"{tmp_dir}/state")
+    want = web.session_segments(spark, tmp_dir)
+    assert 0 < before < after.count()
+    assert _rows(after, want.columns) == _rows(want)
