@@ -13,8 +13,8 @@ expression ``field_agg_formula`` of kind
 * ``fleet``  - an aggregate over all hosts' rows of the trailing lookback.
 
 A derived column is absent when ``field_agg_name`` is SQL NULL or the text
-``NULL``.  The catalog is configuration: it is small, collected once to the
-driver (its size is checked) and compiled into Column expressions, and its
+``NULL``.  Counters are matched by a join with the catalog.  The driver holds
+what the schemas of the fact tables hold, their columns and formulas, and the
 formulas are trusted code.  Table and column names must be plain identifiers
 because they become paths and column names.
 """
@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 IDENTIFIER = r"^[a-z_][a-z0-9_]*$"
 KINDS = ("scalar", "window", "delta", "fleet")
 NO_DERIVED = "NULL"
-MAX_CATALOG_ROWS = 10_000
 
 
 def has_derived(agg_name: Column) -> Column:
@@ -116,31 +115,22 @@ class Derived:
 
 @dataclass
 class CatalogSpec:
-    """The collected catalog, compiled for loading."""
+    """The fact tables that a catalog defines, and the catalog itself."""
 
-    rows: list[tuple]
+    catalog: DataFrame
     tables: list[str] = field(default_factory=list)
     fields: dict[str, list[str]] = field(default_factory=dict)
     derived: dict[str, list[Derived]] = field(default_factory=dict)
-    matches: dict[str, list[tuple[str, str]]] = field(default_factory=dict)
 
     def fact_columns(self, table: str) -> list[str]:
         """Metric then derived column names of a table, in catalog order."""
         return self.fields[table] + [d.name for d in self.derived[table]]
 
-    def match_map(self) -> Column:
-        """Literal map from a cleaned counter name to its (table, field) targets."""
-        entries = []
-        for key in sorted(self.matches):
-            targets = [
-                F.struct(F.lit(t).alias("table_name"), F.lit(f).alias("field_name"))
-                for t, f in self.matches[key]
-            ]
-            entries += [F.lit(key), F.array(*targets)]
-        if not entries:
-            empty = "map<string,array<struct<table_name:string,field_name:string>>>"
-            return F.lit(None).cast(empty)
-        return F.create_map(*entries)
+    def counter_targets(self) -> DataFrame:
+        """Every cleaned counter name with the tables and columns it feeds."""
+        desc = F.col("field_description")
+        names = F.array(desc, F.replace(desc, F.lit(" "), F.lit("_")))
+        return self.catalog.select(F.explode(names).alias("counter_name"), "table_name", "field_name").distinct()
 
 
 def _check_identifier(kind: str, name: str) -> None:
@@ -149,17 +139,15 @@ def _check_identifier(kind: str, name: str) -> None:
 
 
 def compile_catalog(catalog: DataFrame) -> CatalogSpec:
-    """Collect and compile the catalog; reject an empty, oversized or unusable one."""
-    cols = ["table_name", "field_description", "field_name", "field_agg_name",
-            "field_agg_formula", "field_agg_kind"]
-    rows = [tuple(r) for r in catalog.select(*cols).distinct().limit(MAX_CATALOG_ROWS + 1).collect()]
+    """Compile the columns of the fact tables; reject an empty or unusable catalog."""
+    cols = ["table_name", "field_name", "field_agg_name", "field_agg_formula", "field_agg_kind"]
+    first = catalog.groupBy(*cols).agg(F.min("field_description").alias("field_description"))
+    rows = [tuple(r) for r in first.select("table_name", "field_description", *cols[1:]).collect()]
     if not rows:
         raise ValueError("the field catalog is empty; nothing can be loaded")
-    if len(rows) > MAX_CATALOG_ROWS:
-        raise ValueError(f"the field catalog has more than {MAX_CATALOG_ROWS} rows")
     rows.sort(key=lambda r: tuple("" if v is None else v for v in r))
-    spec = CatalogSpec(rows=rows)
-    for table, desc, fname, agg_name, formula, kind in rows:
+    spec = CatalogSpec(catalog)
+    for table, _, fname, agg_name, formula, kind in rows:
         _check_identifier("table", table)
         _check_identifier("field", fname)
         if table not in spec.fields:
@@ -178,11 +166,6 @@ def compile_catalog(catalog: DataFrame) -> CatalogSpec:
                 raise ValueError(f"derived field {agg_name!r} of {table!r} is defined twice")
             if agg_name not in known:
                 spec.derived[table].append(d)
-        for key in {desc, desc.replace(" ", "_")}:
-            target = (table, fname)
-            spec.matches.setdefault(key, [])
-            if target not in spec.matches[key]:
-                spec.matches[key].append(target)
     for table in spec.tables:
         clash = set(spec.fields[table]) & {d.name for d in spec.derived[table]}
         if clash:

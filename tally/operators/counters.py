@@ -18,10 +18,10 @@ The first three outcomes after the count check are quarantined in the error
 log; nothing of a rejected sample is loaded.  Duplicates are resolved per
 table, so a sample rejected by one table still loads into another.
 
-Plan shape: everything up to the duplicate check is row-local - headers and
-values are split, zipped and matched with higher-order functions against the
-catalog compiled into a literal map (the catalog's size is checked when it is
-collected), so there is no explode-and-join of counters and no shuffle.
+Plan shape: the distinct header layouts, of which there are few, are split and
+joined with the catalog.  Everything else up to the duplicate check is
+row-local: values are split and matched with higher-order functions, so the
+samples themselves are neither exploded nor shuffled.
 The first arrival per fact key is found with ``min_by`` in a hash aggregate,
 which pre-aggregates map-side: a key repeated by a stuck log - even a third
 of all rows - collapses in partial buffers instead of landing in one task.
@@ -70,7 +70,7 @@ KEY_AND_LABEL_COLUMNS = [
     "label_yyyy_mm_dd",
     "label_yyyy_mm",
 ]
-_TARGETS = "array<struct<table_name:string,field_name:string>>"
+_TARGETS = "array<struct<position:int,table_name:string,field_name:string>>"
 
 
 def clean_counter_lines(samples: DataFrame, ids: Sequence[str] = ("arrival_seq",)) -> DataFrame:
@@ -108,21 +108,14 @@ def header_layouts(samples: DataFrame, spec: CatalogSpec | None = None) -> DataF
     )
     if spec is None:
         return out
-    catalog_map = spec.match_map()
-    targets = F.flatten(
-        F.transform(
-            F.coalesce(F.col("counter_names"), F.array().cast("array<string>")),
-            lambda name, i: F.transform(
-                F.coalesce(F.try_element_at(catalog_map, name), F.array().cast(_TARGETS)),
-                lambda t: F.struct(
-                    (i + 1).alias("position"),
-                    t["table_name"].alias("table_name"),
-                    t["field_name"].alias("field_name"),
-                ),
-            ),
-        )
+    names = out.select("_layout", F.posexplode("counter_names").alias("_at", "counter_name"))
+    target = F.struct((F.col("_at") + 1).alias("position"), "table_name", "field_name")
+    fed = names.join(spec.counter_targets(), "counter_name").groupBy("_layout").agg(
+        F.sort_array(F.collect_list(target)).alias("targets")
+    )
+    out = out.join(fed, "_layout", "left").withColumn(
+        "targets", F.coalesce("targets", F.array().cast(_TARGETS))
     )
-    out = out.withColumn("targets", targets)
     t = F.col("targets")
     placed = F.array_distinct(F.transform(t, lambda x: F.struct(x["table_name"], x["field_name"], x["position"])))
     columns = F.array_distinct(F.transform(t, lambda x: F.struct(x["table_name"], x["field_name"])))
@@ -134,29 +127,25 @@ def header_layouts(samples: DataFrame, spec: CatalogSpec | None = None) -> DataF
     )
 
 
-def _attach_layouts(samples: DataFrame, layouts: DataFrame, checked: bool) -> DataFrame:
-    if checked:
-        layouts = materialize(layouts)
-        rows, chars = layouts.agg(F.count(F.lit(1)), F.sum(F.length("_layout"))).first()
-        size = (chars or 0) * LAYOUT_BYTES_PER_HEADER_CHAR
-        if rows <= MAX_BROADCAST_LAYOUTS and size <= MAX_BROADCAST_LAYOUT_BYTES:
-            layouts = F.broadcast(layouts)
+def _attach_layouts(samples: DataFrame, layouts: DataFrame) -> DataFrame:
+    layouts = materialize(layouts)
+    rows, chars = layouts.agg(F.count(F.lit(1)), F.sum(F.length("_layout"))).first()
+    size = (chars or 0) * LAYOUT_BYTES_PER_HEADER_CHAR
+    if rows <= MAX_BROADCAST_LAYOUTS and size <= MAX_BROADCAST_LAYOUT_BYTES:
+        layouts = F.broadcast(layouts)
     joined = samples.join(layouts, F.col("header").eqNullSafe(F.col("_layout")), "left")
     return joined.drop("_layout")
 
 
-def parse_samples(
-    samples: DataFrame, spec: CatalogSpec | None = None, checked_broadcast: bool = False
-) -> DataFrame:
+def parse_samples(samples: DataFrame, spec: CatalogSpec | None = None) -> DataFrame:
     """Adds header and value parts, the arity check, identity and minute.
 
     Header work comes from ``header_layouts`` joined back on the header text.
-    With ``checked_broadcast`` the layout table is materialized, its rows and
-    header bytes are counted, and it is broadcast when both are small (it is:
-    one row per server layout); otherwise AQE
+    The layout table is materialized, its rows and header bytes are counted, and
+    it is broadcast when both are small (it is: one row per server layout); otherwise AQE
     chooses the join at run time and splits skewed partitions.
     """
-    joined = _attach_layouts(samples, header_layouts(samples, spec), checked_broadcast)
+    joined = _attach_layouts(samples, header_layouts(samples, spec))
     with_values = joined.withColumn("value_parts", fx.value_parts("values"))
     return with_values.withColumns(
         {
@@ -234,7 +223,7 @@ def match_catalog(matched: DataFrame, ids: Sequence[str] = ("arrival_seq",)) ->
         F.col("m.table_name").alias("table_name"),
         F.col("m.field_name").alias("field_name"),
         F.col("m.value_text").alias("value_text"),
-    ).distinct()
+    )
 
 
 def order_struct(order: Sequence[str]) -> Column:

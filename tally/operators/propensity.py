@@ -5,9 +5,8 @@ Features come only from a segment's engagement and traffic attributes:
 * ``session_engaged`` (0 when unknown),
 * ``log1p(engagement_time_msec)`` and its quantile bin (one-hot), so the
   model can follow a non-linear response to engagement time,
-* traffic source, medium and campaign, one-hot over their most frequent
-  values; every rarer value (and NULL) shares one slot, which bounds the
-  vocabulary a driver ever holds regardless of data size.
+* traffic source, medium and campaign, each value hashed to one of a fixed
+  number of features, so that no vocabulary is needed; NULL has none.
 
 An unregularised logistic regression with intercept is fitted on all
 segments; at its optimum the mean predicted probability equals the observed
@@ -20,69 +19,48 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, QuantileDiscretizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, OneHotEncoder, QuantileDiscretizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CATEGORIES = ("source", "medium", "event_campaign")
-OTHER = "(other)"
-MAX_VOCABULARY = 1000
+HASHED_FEATURES = 1 << 14
 ENGAGEMENT_BINS = 32
 
 
-def top_values(df: DataFrame, column: str, limit: int = MAX_VOCABULARY) -> list[str]:
-    """The ``limit`` most frequent non-NULL values of a column (a bounded collect)."""
-    counts = df.where(F.col(column).isNotNull()).groupBy(column).count()
-    top = counts.orderBy(F.col("count").desc(), F.col(column)).limit(limit)
-    return [r[0] for r in top.collect()]
-
-
-def _category(column: str, keep: list[str]) -> Column:
-    return F.when(F.col(column).isin(keep), F.col(column)).otherwise(F.lit(OTHER))
-
-
-def feature_rows(segments: DataFrame, vocabularies: dict[str, list[str]]) -> DataFrame:
+def feature_rows(segments: DataFrame) -> DataFrame:
     """Segments with the raw feature columns the model pipeline encodes."""
     return segments.withColumns(
         {
             "_engaged": F.coalesce(F.col("session_engaged").cast("double"), F.lit(0.0)),
             "_log_msec": F.log1p(F.greatest(F.col("engagement_time_msec").cast("double"), F.lit(0.0))),
             "_label": F.col("purchase").cast("double"),
-            **{f"_{c}": _category(c, vocabularies[c]) for c in CATEGORIES},
         }
     )
 
 
 def propensity_pipeline(max_iter: int = 100) -> Pipeline:
     """Encoders, assembler and logistic regression over ``feature_rows`` columns."""
-    cats = [f"_{c}" for c in CATEGORIES]
-    index = StringIndexer(
-        inputCols=cats, outputCols=[f"{c}_i" for c in cats], handleInvalid="keep"
-    )
+    hashed = FeatureHasher(inputCols=list(CATEGORIES), outputCol="_traffic", numFeatures=HASHED_FEATURES)
     bins = QuantileDiscretizer(
         inputCol="_log_msec", outputCol="_msec_bin", numBuckets=ENGAGEMENT_BINS, handleInvalid="keep"
     )
-    onehot = OneHotEncoder(
-        inputCols=[f"{c}_i" for c in cats] + ["_msec_bin"],
-        outputCols=[f"{c}_v" for c in cats] + ["_msec_bin_v"],
-        handleInvalid="keep",
-    )
+    onehot = OneHotEncoder(inputCols=["_msec_bin"], outputCols=["_msec_bin_v"], handleInvalid="keep")
     assemble = VectorAssembler(
-        inputCols=["_engaged", "_log_msec", "_msec_bin_v", *[f"{c}_v" for c in cats]],
-        outputCol="_features",
+        inputCols=["_engaged", "_log_msec", "_msec_bin_v", "_traffic"], outputCol="_features"
     )
     model = LogisticRegression(
         featuresCol="_features", labelCol="_label", maxIter=max_iter, regParam=0.0, tol=1e-9
     )
-    return Pipeline(stages=[index, bins, onehot, assemble, model])
+    return Pipeline(stages=[hashed, bins, onehot, assemble, model])
 
 
 def purchase_propensity(segments: DataFrame, max_iter: int = 100) -> DataFrame:
     """Each segment with its learned purchase probability ``p_purchase``."""
-    vocab = {c: top_values(segments, c) for c in CATEGORIES}
-    rows = feature_rows(segments, vocab).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = feature_rows(segments).persist(StorageLevel.MEMORY_AND_DISK)
     fitted = propensity_pipeline(max_iter).fit(rows)
+    rows.unpersist()
     scored = fitted.transform(rows)
     p = vector_to_array(F.col("probability"))[1]
     keys = ["event_date", "source", "medium", "event_campaign", "session_id", "user_pseudo_id"]

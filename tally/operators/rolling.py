@@ -9,9 +9,12 @@ frame ``[t - lookback, t]`` then lies inside one bucket (originals plus
 copies), the window is partitioned by (server, host, bucket), and only the
 originals are kept.  Fact rows are unique per (minute, server, host), so a
 host-day bucket holds at most 1440 rows plus its copied tail, however much
-data there is.  Fleet-wide formulas use buckets as long as the lookback,
-partitioned by bucket alone: a bucket then holds two lookbacks of the fleet's
-rows, which grows with the fleet size but never with the history length.
+data there is.  Fleet-wide sums, counts, averages, minima and maxima are
+aggregated by minute first, so their buckets are as small.  Other fleet-wide
+aggregates, such as an approximate percentile, have no parts to merge: their buckets hold two
+lookbacks of the fleet's rows.
+
+A value that cannot be computed, such as a division by zero, is NULL.
 """
 
 from __future__ import annotations
@@ -22,11 +25,17 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tally.functions.formulas import replace_aggregates
 from tally.operators.catalog import CatalogSpec, Derived
+from tally.session import null_on_error
 
 DEFAULT_LOOKBACK_MINUTES = 610
 DAY_SECONDS = 86_400
 HOST_KEYS = ["server_name", "host_name"]
+#: Parts by minute from which a fleet-wide aggregate is merged.
+MINUTE_PARTS = {
+    "sum": ["sum"], "count": ["count"], "min": ["min"], "max": ["max"], "avg": ["sum", "count"], "mean": ["sum", "count"],
+}
 
 
 def with_trailing_copies(
@@ -46,15 +55,54 @@ def with_trailing_copies(
 
 
 def _host_value(d: Derived, lookback_s: int) -> Column:
-    w = Window.partitionBy(*HOST_KEYS, "_bucket").orderBy("_secs")
-    expr = F.expr(d.formula)
+    host = f"PARTITION BY {', '.join(HOST_KEYS)}, _bucket ORDER BY _secs"
     if d.kind == "window":
-        return expr.over(w.rangeBetween(-lookback_s, 0))
+        frame = f"({host} RANGE BETWEEN {lookback_s}L PRECEDING AND CURRENT ROW)"
+        return F.expr(replace_aggregates(d.formula, lambda name, rest: f"{name}{rest} OVER {frame}"))
     if d.kind == "delta":
+        w = Window.partitionBy(*HOST_KEYS, "_bucket").orderBy("_secs")
+        expr = F.expr(d.formula)
         return expr - F.last(expr).over(w.rangeBetween(-lookback_s, -1))
     raise ValueError(d.kind)
 
 
+def _with_fleet_values(rows: DataFrame, fleet: list[Derived], lookback_s: int) -> DataFrame:
+    """Add the fleet's values to rows that have ``_secs``.
+
+    Sums, counts, averages, minima and maxima are first aggregated by minute, so their
+    window holds one row per minute however many hosts report.
+    """
+    frame = f"(PARTITION BY _bucket ORDER BY _secs RANGE BETWEEN {lookback_s}L PRECEDING AND CURRENT ROW)"
+    parts: dict[str, Column] = {}
+    merged: dict[str, Column] = {}
+    whole: dict[str, Column] = {}
+
+    def place(name: str, rest: str) -> str:
+        column = f"_fleet_{len(merged) + len(whole)}"
+        if name not in MINUTE_PARTS or "distinct" in rest.lower():
+            whole[column] = F.expr(f"{name}{rest} OVER {frame}")
+            return column
+        for part in MINUTE_PARTS[name]:
+            parts[f"{column}_{part}"] = F.expr(f"{part}{rest}")
+        over = [
+            F.expr(f"{part if part in ('min', 'max') else 'sum'}({column}_{part}) OVER {frame}")
+            for part in MINUTE_PARTS[name]
+        ]
+        merged[column] = over[0] if len(over) == 1 else F.try_divide(*over)
+        return column
+
+    formulas = {d.name: replace_aggregates(d.formula, place) for d in fleet}
+    if whole:
+        bucketed = with_trailing_copies(rows, F.col("_secs"), lookback_s, lookback_s)
+        rows = bucketed.withColumns(whole).where(~F.col("_copy")).drop("_bucket", "_copy")
+    if merged:
+        minutes = rows.groupBy("_secs").agg(*[part.alias(c) for c, part in parts.items()])
+        bucketed = with_trailing_copies(minutes, F.col("_secs"), lookback_s, max(DAY_SECONDS, lookback_s))
+        values = bucketed.withColumns(merged).where(~F.col("_copy")).select("_secs", *merged)
+        rows = rows.join(values, "_secs")
+    return rows.withColumns({name: F.expr(f) for name, f in formulas.items()}).drop(*merged, *whole)
+
+
 def derive(
     rows: DataFrame,
     spec: CatalogSpec,
@@ -69,6 +117,17 @@ def derive(
     window context only and are never returned or changed.  A derived value is
     set only when its own counter matched.
     """
+    with null_on_error(rows.sparkSession):
+        return _derive(rows, spec, table, history, lookback_minutes)
+
+
+def _derive(
+    rows: DataFrame,
+    spec: CatalogSpec,
+    table: str,
+    history: DataFrame | None,
+    lookback_minutes: int,
+) -> DataFrame:
     derived = spec.derived[table]
     keep = [c for c in rows.columns if c != "_matched"]
     if not derived:
@@ -91,10 +150,7 @@ def derive(
         out = bucketed.where(~F.col("_copy")).drop("_secs", "_bucket", "_copy")
     fleet = [d for d in derived if d.kind == "fleet"]
     if fleet:
-        bucketed = with_trailing_copies(out, seconds, lookback_s, lookback_s)
-        w = Window.partitionBy("_bucket").orderBy("_secs").rangeBetween(-lookback_s, 0)
-        bucketed = bucketed.withColumns({d.name: F.expr(d.formula).over(w) for d in fleet})
-        out = bucketed.where(~F.col("_copy")).drop("_secs", "_bucket", "_copy")
+        out = _with_fleet_values(out.withColumn("_secs", seconds), fleet, lookback_s).drop("_secs")
     scalar = [d for d in derived if d.kind == "scalar"]
     if scalar:
         out = out.withColumns({d.name: F.expr(d.formula) for d in scalar})
@@ -114,6 +170,6 @@ def history_days(days: Iterable[str], lookback_minutes: int = DEFAULT_LOOKBACK_M
     out = set()
     for d in days:
         day = dt.date.fromisoformat(d)
-        for k in range(back + 1):
+        for k in range(min(back + 1, day.toordinal())):  # dates begin with 0001-01-01
             out.add((day - dt.timedelta(days=k)).isoformat())
     return sorted(out)

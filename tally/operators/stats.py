@@ -1,47 +1,41 @@
-"""Order statistics computed without sorting or collecting a whole column."""
+"""Order statistics computed without sorting or collecting a column."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BRACKET_VALUES = 5_000_000
 
+def value_at_rank(values: DataFrame, rank: int, accuracy: int = 100_000) -> float:
+    """The value ``v`` with the given rank, counted from 1, in ascending order.
 
-def exact_median(df: DataFrame, column: str, accuracy: int = 100_000) -> float | None:
-    """Exact median of a numeric column (the mean of the two middle values for even counts).
-
-    An approximate quantile (rank error at most n / ``accuracy``) brackets the
-    middle ranks; then only the values inside the bracket - about
-    4 n / ``accuracy`` of them, a size that is checked - are collected and the
-    exact middle is read off, offset by the count of values below the bracket.
+    Approximate quantiles on both sides of the rank are counted exactly and narrow the
+    range.  Each pass leaves about 4 / ``accuracy`` of the values, so very few are needed.
     """
+    below = 0
+    while True:
+        n = values.count()
+        at = (rank - below) / n
+        near = [min(1.0, max(0.0, at + step / accuracy)) for step in (-2, 0, 2)]
+        pivots = sorted(set(values.agg(F.percentile_approx("v", near, accuracy)).first()[0]))
+        counts = values.agg(
+            *[F.count_if(F.col("v") < F.lit(p)) for p in pivots], *[F.count_if(F.col("v") <= F.lit(p)) for p in pivots]
+        ).first()
+        start = below
+        for pivot, less, upto in zip(pivots, counts, counts[len(pivots) :]):
+            if start + less < rank <= start + upto:
+                return pivot
+            if rank <= start + less:
+                values = values.where(F.col("v") < F.lit(pivot))
+                break
+            values, below = values.where(F.col("v") > F.lit(pivot)), start + upto
+
+
+def exact_median(df: DataFrame, column: str, accuracy: int = 100_000) -> float | None:
+    """Exact median of a numeric column (the mean of the two middle values for even counts)."""
     values = df.select(F.col(column).alias("v")).where(F.col("v").isNotNull())
-    delta = 2.0 / accuracy
-    first = values.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("v", [max(0.0, 0.5 - delta), min(1.0, 0.5 + delta)], accuracy).alias("q"),
-    ).first()
-    n = first["n"]
+    n = values.count()
     if not n:
         return None
-    lo, hi = first["q"]
-    low_rank, high_rank = (n - 1) // 2 + 1, n // 2 + 1
-    stats = values.agg(
-        F.count(F.when(F.col("v") < F.lit(lo), F.lit(1))).alias("below"),
-        F.count(F.when(F.col("v").between(F.lit(lo), F.lit(hi)), F.lit(1))).alias("inside"),
-    ).first()
-    below, inside = stats["below"], stats["inside"]
-    if inside > MAX_BRACKET_VALUES:
-        raise ValueError(f"median bracket holds {inside} values; raise the accuracy")
-    if not (below < low_rank and high_rank <= below + inside):
-        lo, hi = values.agg(F.min("v"), F.max("v")).first()
-        below, inside = 0, n
-        if inside > MAX_BRACKET_VALUES:
-            raise ValueError("median bracket could not be narrowed")
-    bracket = sorted(
-        r[0] for r in values.where(F.col("v").between(F.lit(lo), F.lit(hi))).collect()
-    )
-    a = bracket[low_rank - below - 1]
-    b = bracket[high_rank - below - 1]
-    return (a + b) / 2.0
+    low = value_at_rank(values, (n + 1) // 2, accuracy)
+    return (low + (low if n % 2 else value_at_rank(values, n // 2 + 1, accuracy))) / 2.0

@@ -1,7 +1,8 @@
 """Counter jobs: each reads the sample, log and catalog tables from a data folder.
 
 Jobs that load write a fresh star schema under the session's shared
-checkpoint folder (``spark.checkpoint.dir``) and return what the load stored;
+checkpoint folder (``spark.checkpoint.dir``), unless they are given a lasting
+one, and return what the load stored;
 the others build the same plan lazily and return one of its pieces.
 """
 
@@ -44,8 +45,9 @@ def with_arrival_text(samples: DataFrame) -> DataFrame:
     return samples.withColumn("_ts_text", F.try_element_at(fx.value_parts("values"), F.lit(1)))
 
 
-def _warehouse(spark: SparkSession, data_dir: str, purpose: str) -> CounterWarehouse:
-    return CounterWarehouse(spark, scratch_dir(spark, purpose), _spec(spark, data_dir))
+def _warehouse(spark: SparkSession, data_dir: str, purpose: str, root: str | None = None) -> CounterWarehouse:
+    spec = _spec(spark, data_dir)
+    return CounterWarehouse(spark, root or scratch_dir(spark, purpose), spec)
 
 
 def load_counter_samples(spark: SparkSession, data_dir: str, purpose: str) -> tuple[CounterWarehouse, LoadResult]:
@@ -55,10 +57,14 @@ def load_counter_samples(spark: SparkSession, data_dir: str, purpose: str) -> tu
 
 
 # loads
-def counter_etl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every sample; one status per sample."""
-    _, result = load_counter_samples(spark, data_dir, "counter_etl")
-    return result.statuses
+def counter_etl(spark: SparkSession, data_dir: str, root: str | None = None, load_id: int = 0) -> DataFrame:
+    """Load every sample; one status per sample.
+
+    With ``root`` the load adds to the star schema stored there, which other loads, each
+    with an id of its own, may have filled before.  Repeating an id replays that load.
+    """
+    wh = _warehouse(spark, data_dir, "counter_etl", root)
+    return wh.load(_samples(spark, data_dir), load_id).statuses
 
 
 def counter_log_etl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,14 +141,14 @@ def fleet_rolling_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def counter_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly count, average, minimum and maximum of every loaded metric per host."""
-    _, result = load_counter_samples(spark, data_dir, "counter_hourly_rollup")
-    return ops.hourly_rollup(fact_values(result.facts))
+    wh, _ = load_counter_samples(spark, data_dir, "counter_hourly_rollup")
+    return ops.hourly_rollup(wh.metric_rows())
 
 
 def counter_daily_percentiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate daily median and 95th percentile of each metric over the fleet."""
-    _, result = load_counter_samples(spark, data_dir, "counter_daily_percentiles")
-    return ops.daily_percentiles(fact_values(result.facts), accuracy)
+    wh, _ = load_counter_samples(spark, data_dir, "counter_daily_percentiles")
+    return ops.daily_percentiles(wh.metric_rows(), accuracy)
 
 
 # lazy pieces of the load plan

@@ -144,7 +144,7 @@ class CounterWarehouse:
         id_fields = [samples.schema[c] for c in ids]
         order_keys = [f"_order_{i}" for i in range(len(order))]
         samples = spread(samples)
-        slim = ops.match_samples(ops.parse_samples(samples, spec, checked_broadcast=True)).select(
+        slim = ops.match_samples(ops.parse_samples(samples, spec)).select(
             *ids,
             *[F.col(c).alias(k) for c, k in zip(order, order_keys)],
             "date_time_key",
@@ -221,28 +221,22 @@ class CounterWarehouse:
     # long-form views of what is stored
     def derived_rows(self, kinds: Sequence[str]) -> DataFrame:
         """Every stored derived value of the given kinds, in long form."""
-        parts = []
-        name = "field_agg_name"
-        for table in self.spec.tables:
-            cols = [d.name for d in self.spec.derived[table] if d.kind in kinds]
+        derived = self.spec.derived
+        return self._long_rows("field_agg_name", {t: [d.name for d in derived[t] if d.kind in kinds] for t in derived})
+
+    def metric_rows(self) -> DataFrame:
+        """Every stored metric value, in long form."""
+        return self._long_rows("field_name", self.spec.fields)
+
+    def _long_rows(self, name: str, columns: dict[str, list[str]]) -> DataFrame:
+        schema = f"table_name string, date_time_key timestamp, server_name string, host_name string, {name} string, value double"
+        out = self.spark.createDataFrame([], schema)
+        for table, cols in columns.items():
             if not cols:
                 continue
-            facts = self.read_facts(table)
-            entries = F.array(
-                *[F.struct(F.lit(c).alias(name), F.col(c).alias("value")) for c in cols]
+            entries = F.array(*[F.struct(F.lit(c).alias(name), F.col(c).alias("value")) for c in cols])
+            long = self.read_facts(table).select(
+                F.lit(table).alias("table_name"), "date_time_key", "server_name", "host_name", F.inline(entries)
             )
-            long = facts.select(
-                F.lit(table).alias("table_name"),
-                "date_time_key",
-                "server_name",
-                "host_name",
-                F.inline(entries),
-            )
-            parts.append(long.where(F.col("value").isNotNull()))
-        if not parts:
-            schema = f"table_name string, date_time_key timestamp, server_name string, host_name string, {name} string, value double"
-            return self.spark.createDataFrame([], schema)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
+            out = out.unionByName(long.where(F.col("value").isNotNull()))
         return out
