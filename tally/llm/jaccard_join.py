@@ -256,9 +256,9 @@ def jaccard_groups(
         .select("set", "one.*")
     )
     members = sets.drop("keys").join(_families(sets), "set").withColumnRenamed("doc_id", "one_id").withColumnRenamed("text_hash", "one_hash")
-    texts = named.join(members, F.col("doc_id").eqNullSafe(F.col("one_id")) & (F.col("text_hash") == F.col("one_hash")))
-    tiles = _tiles(members).select("set", "family", "i", "j")
-    placed = texts.select("set", "text").join(tiles, "set").select("family", "i", "j", "set", "text")
+    tiles = _tiles(members).select("one_id", "one_hash", "set", "family", "i", "j")
+    is_one = F.col("doc_id").eqNullSafe(F.col("one_id")) & (F.col("text_hash") == F.col("one_hash"))
+    placed = named.join(tiles, is_one).select("family", "i", "j", "set", "text")
     links = (
         placed.repartition("family", "i", "j")
         .sortWithinPartitions("family", "i", "j")
