@@ -343,18 +343,16 @@ def page_path_table(events: DataFrame) -> DataFrame:
 def web_events_quality(events: DataFrame) -> DataFrame:
     """Per shard: rows, exact repeats and defects that change report results.
 
-    Identical rows are first collapsed with their multiplicity (map-side, so a
-    row repeated many times costs one buffer), then per-row defect flags -
-    equal for identical rows - are weighted by that multiplicity.
+    Defects are flagged per row.  Rows are then grouped by a digest of all their columns, so
+    that the shuffle carries a few short values and not the nested event, and a
+    row repeated many times is counted before it.
     """
-    cols = events.columns
-    grouped = events.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
     sid = event_param("ga_session_id", strict=False)
     engaged = event_param("session_engaged", strict=False)
     keys = _param_keys()
-    flags = grouped.select(
+    flagged = events.select(
         "table_suffix",
-        "n",
+        F.unhex(F.sha2(F.to_json(F.struct(*events.columns)), 256)).alias("digest"),
         numeric_value(sid).isNull().alias("no_sid"),
         (F.date_format(event_date(), "yyyyMMdd") != F.col("table_suffix")).alias("off_day"),
         (F.size(F.array_distinct(keys)) < F.size(keys)).alias("rep"),
@@ -365,6 +363,7 @@ def web_events_quality(events: DataFrame) -> DataFrame:
             & engaged["double_value"].isNull()
         ).alias("str_engaged"),
     )
+    flags = flagged.groupBy(*flagged.columns).agg(F.count(F.lit(1)).alias("n"))
 
     def weighted(flag: str) -> Column:
         return F.sum(F.when(F.col(flag), F.col("n")).otherwise(F.lit(0))).cast("bigint")

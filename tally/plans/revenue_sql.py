@@ -1,9 +1,10 @@
 """Reference SQL (DuckDB dialect) stating what each revenue job returns.
 
 Each constant runs over views named after the raw tables and is used by the
-test suite to check the Spark jobs.  They are written from the movement rules
-directly, as plain set-based SQL with one CTE per movement type, so that a
-mistake in the single-pass Spark ledger shows up as a difference.
+test suite to check the Spark jobs.  Movements are stated from the calendar (does
+the user pay in the month before, or in the month after?) and neighbouring paying
+months from a self-join, where the Spark jobs use windows, so that a mistake in
+those shows up as a difference.
 """
 
 MONTHLY_REVENUE_SQL = """
@@ -15,85 +16,82 @@ from game_payments
 group by all
 """
 
-USER_MONTH_SERIES_SQL = """
-with m as (
+#: A user's paying months, and the user's range of them with the regularity coefficient.
+_MONTHS = """
+months as (
   select user_id, cast(date_trunc('month', payment_date) as date) as period_month,
          sum(revenue_amount_usd) as month_revenue
-  from game_payments group by all
-)
-select period_month, user_id, month_revenue,
-       lag(month_revenue) over w as prev_pay_revenue,
-       lag(period_month) over w as prev_pay_month,
-       lead(period_month) over w as next_pay_month,
-       cast(period_month + interval 1 month as date) as next_calendar,
-       cast(period_month - interval 1 month as date) as prev_calendar,
-       cast(count(period_month) over (partition by user_id) as double)
-         / ((date_diff('month', min(period_month) over (partition by user_id),
-                                max(period_month) over (partition by user_id)) % 12) + 1)
-         as coeff_mrr
-from m
-window w as (partition by user_id order by period_month asc nulls last)
-"""
-
-USER_TENURE_SQL = """
-with m as (
-  select distinct user_id, cast(date_trunc('month', payment_date) as date) as period_month
   from game_payments
+  group by all
+), tenure as (
+  select user_id, count(period_month) as paying_months,
+         min(period_month) as first_month, max(period_month) as last_month,
+         cast(date_diff('month', min(period_month), max(period_month)) % 12 as integer) as gap_months,
+         cast(count(period_month) as double) / (gap_months + 1) as coeff_mrr
+  from months
+  group by user_id
 )
-select user_id, count(period_month) as paying_months,
-       min(period_month) as first_month, max(period_month) as last_month
-from m group by user_id
 """
 
-PAYMENT_REGULARITY_SQL = """
-with m as (
-  select distinct user_id, cast(date_trunc('month', payment_date) as date) as period_month
-  from game_payments
-), t as (
-  select user_id, count(period_month) as paying_months,
-         min(period_month) as first_month, max(period_month) as last_month
-  from m group by user_id
+USER_TENURE_SQL = "with " + _MONTHS + "select user_id, paying_months, first_month, last_month from tenure"
+
+PAYMENT_REGULARITY_SQL = "with " + _MONTHS + "select user_id, paying_months, gap_months, coeff_mrr from tenure"
+
+USER_MONTH_SERIES_SQL = "with " + _MONTHS + """
+, beside as (
+  select m.user_id, m.period_month, any_value(m.month_revenue) as month_revenue,
+         max(o.period_month) filter (o.period_month < m.period_month or m.period_month is null) as prev_pay_month,
+         min(o.period_month) filter (o.period_month > m.period_month) as next_pay_month
+  from months m
+  join months o on o.user_id is not distinct from m.user_id
+  group by all
 )
-select user_id, paying_months,
-       cast(date_diff('month', first_month, last_month) % 12 as integer) as gap_months,
-       cast(paying_months as double) / (date_diff('month', first_month, last_month) % 12 + 1)
-         as coeff_mrr
-from t
+select b.period_month, b.user_id, b.month_revenue,
+       p.month_revenue as prev_pay_revenue, b.prev_pay_month, b.next_pay_month,
+       cast(b.period_month + to_months(1) as date) as next_calendar,
+       cast(b.period_month - to_months(1) as date) as prev_calendar,
+       t.coeff_mrr
+from beside b
+join tenure t on t.user_id is not distinct from b.user_id
+left join months p on p.user_id is not distinct from b.user_id and p.period_month = b.prev_pay_month
 """
 
-_SERIES_CTE = """
-with s as (""" + USER_MONTH_SERIES_SQL + """)
+#: Whether a user pays in the calendar months around a paying month decides which movements it causes.
+MOVEMENT_LEDGER_SQL = "with " + _MONTHS + """
+, calendar as (
+  select m.*, t.coeff_mrr,
+         coalesce(m.period_month = t.first_month, t.first_month is null) as is_first,
+         last_month.user_month is not null as pays_before,
+         last_month.month_revenue as revenue_before,
+         exists (
+           from months o
+           where o.user_id is not distinct from m.user_id and o.period_month = m.period_month + to_months(1)
+         ) as pays_after
+  from months m
+  join tenure t on t.user_id is not distinct from m.user_id
+  left join (select *, period_month as user_month from months) last_month
+    on last_month.user_id is not distinct from m.user_id
+   and last_month.user_month = m.period_month - to_months(1)
+), kinds(type_r, months_later, sign) as (
+  values ('back_churned_revenue', 1, 1), ('churned_revenue', 1, -1), ('contraction', 0, -1),
+         ('expantion', 0, 1), ('new_mrr', 1, 1), ('revenue', 0, 1)
+)
+select cast(c.period_month + to_months(k.months_later) as date) as period_month,
+       c.user_id, k.sign * c.month_revenue as month_revenue, k.type_r, c.coeff_mrr
+from calendar c
+join kinds k on case k.type_r
+  when 'revenue' then true
+  when 'new_mrr' then c.is_first
+  when 'churned_revenue' then not c.pays_after
+  when 'expantion' then c.month_revenue > c.revenue_before
+  when 'contraction' then c.month_revenue < c.revenue_before
+  else c.period_month is not null and not c.is_first and not c.pays_before
+end
 """
 
-_MOVEMENT_SELECTS = {
-    "revenue": "select period_month, user_id, month_revenue, 'revenue' as type_r, coeff_mrr from s",
-    "new_mrr": (
-        "select next_calendar, user_id, month_revenue, 'new_mrr', coeff_mrr from s "
-        "where prev_pay_month is null"
-    ),
-    "churned_revenue": (
-        "select next_calendar, user_id, -month_revenue, 'churned_revenue', coeff_mrr from s "
-        "where next_pay_month is null or next_calendar <> next_pay_month"
-    ),
-    "expantion": (
-        "select period_month, user_id, month_revenue, 'expantion', coeff_mrr from s "
-        "where month_revenue > prev_pay_revenue and prev_pay_month = prev_calendar"
-    ),
-    "contraction": (
-        "select period_month, user_id, -month_revenue, 'contraction', coeff_mrr from s "
-        "where month_revenue < prev_pay_revenue and prev_pay_month = prev_calendar"
-    ),
-    "back_churned_revenue": (
-        "select next_calendar, user_id, month_revenue, 'back_churned_revenue', coeff_mrr from s "
-        "where prev_pay_month is not null and prev_calendar <> prev_pay_month"
-    ),
-}
-
 
 def _movement_sql(type_r: str) -> str:
-    return _SERIES_CTE + _MOVEMENT_SELECTS[type_r].replace(
-        "select ", "select * from (select ", 1
-    ) + ") as x(period_month, user_id, month_revenue, type_r, coeff_mrr)"
+    return f"select * from ({MOVEMENT_LEDGER_SQL}) where type_r = '{type_r}'"
 
 
 MRR_REVENUE_SQL = _movement_sql("revenue")
@@ -103,13 +101,6 @@ MRR_EXPANSION_SQL = _movement_sql("expantion")
 MRR_CONTRACTION_SQL = _movement_sql("contraction")
 MRR_REACTIVATED_SQL = _movement_sql("back_churned_revenue")
 
-MOVEMENT_LEDGER_SQL = (
-    _SERIES_CTE
-    + "select * from ("
-    + "\nunion all\n".join(_MOVEMENT_SELECTS.values())
-    + ") as x(period_month, user_id, month_revenue, type_r, coeff_mrr)"
-)
-
 MRR_REPORT_SQL = (
     "with l as (" + MOVEMENT_LEDGER_SQL + ")\n"
     "select l.*, u.game_name, u.language, u.has_older_device_model\n"
