@@ -18,7 +18,8 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, at most ``SLICE_ROWS`` at once."""
     for batch in batches:
         for at in range(0, batch.num_rows, SLICE_ROWS):
             yield batch.slice(at, SLICE_ROWS)
@@ -55,7 +56,7 @@ def map_columns(
         from pyspark.sql.pandas.types import to_arrow_schema
 
         work, fields = start(), to_arrow_schema(results)
-        for part in _slices(batches):
+        for part in slices(batches):
             made = work(*part.columns[n:])
             columns = [pa.array(x, type=f.type) for x, f in zip(made, fields, strict=True)]
             yield pa.RecordBatch.from_arrays([*part.columns[:n], *columns], names=[*keep, *fields.names])
@@ -73,7 +74,7 @@ def filter_texts(
 
     def run(batches):
         accept = start()
-        for part in _slices(batches):
+        for part in slices(batches):
             yield part.filter(pa.array(accept(utf8(part.column(at))), type=pa.bool_()))
 
     return df.mapInArrow(run, df.schema)

@@ -17,8 +17,8 @@ m - ceil(percent * m / 100) + k shingles:
 
 Equal sets are reduced to one first.  Sets that meet under a key form a family through
 links to the smallest set of the key, never all pairs.  Families are then compared exactly in
-tiles of bounded size: a family that exceeds a tile is dealt into blocks, and each pair of blocks is
-one tile.  A tile returns one link for each member at most.
+tiles of bounded size: a family that exceeds a tile is split by size, as linked sets are of similar size,
+and dealt into blocks, and each pair of blocks is one tile.  A tile returns one link for each member at most.
 
 Rows that repeat a document are returned each.  A null id is never the smallest, unless a group
 has no other.  Columns other than the two named are ignored.
@@ -26,13 +26,15 @@ has no other.  Columns other than the two named are ignored.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tally.llm.batches import map_columns, quoted, utf8
+from tally.llm.batches import map_columns, quoted, slices, utf8
 from tally.llm.components import connected_components
 from tally.llm.storage import stored
 from tally.llm.words import mix, shingle_hashes, word_hashes
@@ -47,7 +49,7 @@ LARGEST_SMALL = 1024
 SCAN_COST = 3.0
 #: Members and shingles of one block of a family.
 BLOCK_SETS = 512
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 1_000_000
 
 
 def shingle_set(data: bytes, words: int) -> np.ndarray:
@@ -149,7 +151,7 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Which sets link with which, as a square table, by exact intersection sizes."""
     count = len(sets)
     sizes = np.array([len(x) for x in sets])
-    owner = np.repeat(np.arange(count), sizes)
+    owner = np.repeat(np.arange(count, dtype=np.int32), sizes)
     _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = times[column] > 1
     owner, column = owner[shared], (np.cumsum(times > 1) - 1)[column[shared]]
@@ -191,12 +193,11 @@ def _compare_tiles(words: int, percent: int):
             found = [(names[a], names[b]) for a, b in spanning_links(linked(sets, percent))] if len(sets) > 1 else []
             return pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in found], schema=pa.schema([("a", pa.int64()), ("b", pa.int64())]))
 
-        for batch in batches:
-            keys = zip(*(batch.column(i).to_pylist() for i in range(4)), strict=True)
-            for (family, i, j, name), data in zip(keys, utf8(batch.column(4)), strict=True):
-                if (family, i, j) != tile:
+        for part in slices(batches):
+            for at, name, data in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), utf8(part.column(2)), strict=True):
+                if at != tile:
                     yield links()
-                    tile, names, sets = (family, i, j), [], []
+                    tile, names, sets = at, [], []
                 names.append(name)
                 sets.append(shingle_set(data, words))
         yield links()
@@ -212,17 +213,30 @@ def _families(sets: DataFrame) -> DataFrame:
     return connected_components(edges).select(F.col("node").alias("set"), F.col("component").alias("family"))
 
 
-def _tiles(members: DataFrame) -> DataFrame:
-    """Deal each family into blocks and give every pair of blocks a tile."""
-    size = members.groupBy("family").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")
+def _tiles(members: DataFrame, percent: int) -> DataFrame:
+    """Deal each family into blocks and give every pair of blocks a tile.
+
+    A family of several blocks is first split by size.  Sizes are graded so that linked sets are at
+    most one grade apart, and each grade is compared with itself and the next one only.
+    """
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")
+    # The small addition keeps rounding from moving linked sets two grades apart.
+    own = F.floor(F.log("n_shingles") / (math.log(100 / percent) + 1e-9))
+    whole = F.col("blocks") == 1
+    graded = (
+        members.join(members.groupBy("family").agg(blocks), "family")
+        .withColumn("grade", F.explode(F.when(whole, F.array(F.lit(-2).cast("long"))).otherwise(F.array(own, own - 1))))
+        .withColumn("lower", whole | (F.col("grade") == own))
+        .drop("blocks")
     )
-    block = F.pmod(F.xxhash64("set"), F.col("blocks"))
-    dealt = members.join(size, "family").withColumn("block", block)
+    # Without a set of the lower grade, all pairs are compared one grade up.
+    groups = graded.groupBy("family", "grade").agg(blocks, F.max("lower").alias("needed"), F.count("*").alias("n"))
+    dealt = graded.join(groups.where("needed and n > 1").drop("needed", "n"), ["family", "grade"])
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("set"), F.col("blocks")))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     # With several blocks, the tile of a block with itself is part of its tiles with the others.
     dealt = dealt.where("blocks = 1 or block != other")
-    return dealt.select("*", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    return dealt.withColumn("tile", F.xxhash64("family", "grade", F.least("block", "other"), F.greatest("block", "other")))
 
 
 def jaccard_groups(
@@ -249,21 +263,13 @@ def jaccard_groups(
     )
     named = docs.withColumn("text_hash", F.xxhash64("text"))
     found = stored(map_columns(named, ["text"], ["doc_id", "text_hash"], fields, start))
-    sets = (
-        found.where("size(keys) > 0")
-        .groupBy("set")
-        .agg(F.min(F.struct("doc_id", "text_hash", "n_shingles", "keys")).alias("one"))
-        .select("set", "one.*")
-    )
-    members = sets.drop("keys").join(_families(sets), "set").withColumnRenamed("doc_id", "one_id").withColumnRenamed("text_hash", "one_hash")
-    tiles = _tiles(members).select("one_id", "one_hash", "set", "family", "i", "j")
+    meeting = found.where("size(keys) > 0")
+    families = _families(meeting.groupBy("set").agg(F.first("keys").alias("keys")))
+    one = F.min(F.struct(F.col("doc_id").alias("one_id"), F.col("text_hash").alias("one_hash"), "n_shingles")).alias("one")
+    members = stored(meeting.groupBy("set").agg(one).select("set", "one.*").join(families, "set"))
     is_one = F.col("doc_id").eqNullSafe(F.col("one_id")) & (F.col("text_hash") == F.col("one_hash"))
-    placed = named.join(tiles, is_one).select("family", "i", "j", "set", "text")
-    links = (
-        placed.repartition("family", "i", "j")
-        .sortWithinPartitions("family", "i", "j")
-        .mapInArrow(_compare_tiles(words, percent), "a long, b long")
-    )
+    placed = named.join(_tiles(members, percent), is_one).select("tile", "set", "text")
+    links = placed.repartition("tile").sortWithinPartitions("tile").mapInArrow(_compare_tiles(words, percent), "a long, b long")
     groups = connected_components(links).select(F.col("node").alias("set"), "component")
 
     reached = found.drop("keys", "text_hash").join(groups, "set", "left").withColumn("component", F.coalesce("component", "set"))

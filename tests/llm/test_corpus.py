@@ -117,6 +117,18 @@ def test_groups_match_all_pairs(docs, none, texts, words, percent):
     assert jaccard_join.jaccard_groups(none, words, percent).isEmpty()
 
 
+@pytest.mark.parametrize("percent", [80, 100])
+def test_large_families_are_split_without_losing_links(spark, monkeypatch, percent):
+    """Each text keeps nine tenths of the one before, so only neighbours in size link; every text has a copy."""
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 2)
+    words = prose(random.Random(3), 400).split()
+    cut = [" ".join(words[: int(400 * 0.9**i)]) for i in range(14)]
+    docs = spark.createDataFrame([(i + 100 * copy, t) for copy in (0, 1) for i, t in enumerate(cut)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in jaccard_join.jaccard_groups(docs, 5, percent).collect()}
+    assert got == {i: 0 if percent == 80 else i % 100 for i in got}
+    assert len(got) == 28
+
+
 def test_components_of_a_long_path(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, 101), (101, 100), (7, 7), (None, 3)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
