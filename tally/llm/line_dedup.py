@@ -1,9 +1,10 @@
 """Drop lines that repeat an earlier line of the corpus, word for word or but for one edit.
 
 Two lines match when one word replaced, inserted or removed at most turns one into the
-other (white space and the case of A-Z aside).  Lines of fewer than ``MIN_WORDS`` words
-repeat by chance in ordinary prose and are left alone.  A line is a duplicate when any
-earlier line matches it; documents count in the order of their ids, nulls first.
+other (white space and the case of A-Z aside).  This holds for lines of ``NEAR_WORDS`` words
+or more.  With fewer, one word makes another statement ("Yes, please." and "No, please."), so
+shorter lines match only word for word.  A line without words matches nothing.  A line is a duplicate
+when any earlier line matches it; documents count in the order of their ids, nulls first.
 
 Near matches come from a deletion-neighbourhood join.  Each line emits the hash of
 itself and of every variant with one word left out.  Lines with the same variant and
@@ -30,7 +31,8 @@ from tally.llm.batches import map_columns, quoted, utf8
 from tally.llm.storage import stored
 from tally.llm.words import BASE, INVERSE, located_words, mix, powers
 
-MIN_WORDS = 8
+#: Words that a line must have to match another one but for one edit.
+NEAR_WORDS = 8
 
 
 class HashedLines:
@@ -72,17 +74,20 @@ def _line_rows():
         for data in utf8(column):
             t = HashedLines(data)
             n = t.ends - t.starts
-            long = np.flatnonzero(n >= MIN_WORDS)
-            start, end, n = t.starts[long], t.ends[long], n[long]
+            filled = np.flatnonzero(n)
+            start, end, n = t.starts[filled], t.ends[filled], n[filled]
+            hashes.append(_signed(t.run(start, end) + n.astype(np.uint64)))
+            lines.append(filled)
+            long = n >= NEAR_WORDS
+            start, end, n = start[long], end[long], n[long]
             same, shorter = half_lengths(n)
             keys = [
                 _signed(mix(t.run(a, b)) + np.uint64(side) + k.astype(np.uint64))
                 for k in (same, shorter)
                 for side, a, b in ((0, start, start + k), (1 << 40, end - k, end))
             ]
-            lines.append(long)
-            hashes.append(_signed(t.run(start, end) + n.astype(np.uint64)))
-            halves.append(list(np.stack(keys, axis=1)) if len(long) else [])
+            near = iter(np.stack(keys, axis=1))
+            halves.append([next(near) if x else None for x in long])
         return lines, hashes, halves
 
     return work

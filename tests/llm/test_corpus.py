@@ -162,12 +162,22 @@ def test_lines_one_word_apart_are_duplicates(spark, docs, none):
             (5, line.upper() + "\nshort line"), (6, line.replace("beta", "b").replace("eta theta", "e theta")), (7, None)]
     made = spark.createDataFrame(rows, "doc_id long, text string")
     got = {(r.doc_id, r.line, r.first_doc_id, r.exact) for r in line_dedup.duplicate_lines(made).collect()}
-    assert got == {(2, 0, 1, False), (3, 0, 1, False), (4, 0, 1, False), (5, 0, 1, True)}
-    assert {r.doc_id: r.text for r in line_dedup.drop_duplicate_lines(made).collect()} == {1: rows[0][1], 5: "short line", 6: rows[5][1], 7: None}
+    assert got == {(2, 0, 1, False), (3, 0, 1, False), (4, 0, 1, False), (5, 0, 1, True), (5, 1, 1, True)}
+    assert {r.doc_id: r.text for r in line_dedup.drop_duplicate_lines(made).collect()} == {1: rows[0][1], 6: rows[5][1], 7: None}
     assert line_dedup.drop_duplicate_lines(docs).columns == docs.columns
     assert line_dedup.drop_duplicate_lines(none).isEmpty()
 
 
+def test_short_lines_are_duplicates_only_word_for_word(spark):
+    rows = [(1, "Released under the MIT License.\n\nYes\none two three four five six seven"), (2, "released under  the MIT License.\n\nfirst words of its own"),
+            (3, "Released under the BSD License.\n \nyes\none two three four five six eight"), (4, "Yes\n\n")]
+    made = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {(r.doc_id, r.line, r.first_doc_id, r.first_line, r.exact) for r in line_dedup.duplicate_lines(made).collect()}
+    assert got == {(2, 0, 1, 0, True), (3, 2, 1, 2, True), (4, 0, 1, 2, True)}
+    left = {r.doc_id: r.text for r in line_dedup.drop_duplicate_lines(made).collect()}
+    assert left == {1: rows[0][1], 2: "\nfirst words of its own", 3: rows[2][1].replace("yes\n", "")}
+
+
 def test_patterns_equal_plain_regular_expressions():
     plain = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     rng = random.Random(3)
