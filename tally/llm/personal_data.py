@@ -47,7 +47,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
-_NUMBER = re.compile(r"(?<![0-9])[0-9](?:[ ().-]{0,2}[0-9])+")
+#: Not inside a longer token of letters and digits, such as a hex string; an extension may follow, as in 555-2485x12.
+_NUMBER = re.compile(r"(?<![A-Za-z0-9])[0-9](?:[ ().-]{0,2}[0-9])+(?=x[0-9]|[^A-Za-z0-9]|\Z)")
 _WORD = re.compile(r"[A-Za-z0-9._%+-]+")
 
 
@@ -179,7 +180,7 @@ class Field(NamedTuple):
 
     def mentions(self, text: str, known: list[Mention]) -> list[Mention]:
         """The mentions ``known`` and those that the field adds, in order of position and kind."""
-        others = other_mentions(text, known) if known else []
+        others = other_mentions(text, known)
         if not others:
             return known
         everything = sorted(known + others)

@@ -197,6 +197,16 @@ def test_repeated_entities_get_one_label(spark, docs, none):
     assert personal_data.personal_data_report(none, personal_data.train(none)).isEmpty()
 
 
+def test_numbers_are_judged_without_any_pattern_match():
+    shapes = np.zeros((22, 5))
+    shapes[10] = [-1.5, 0, 0, 0, 1.5]
+    field = personal_data.Field(shapes, np.zeros((5, 5)), 4.0)
+    # Made-up contact data and tokens.
+    text = "Call 988 555-2485 or 988 555-2485x12, not a3f9885552485 or 9885552485bc."
+    assert personal_data.pattern_mentions(text) == []
+    assert [text[m.start : m.end] for m in field.mentions(text, [])] == ["988 555-2485", "988 555-2485"]
+
+
 def test_archives_give_back_every_page(spark, tmp_dir):
     big = "<p>é" * 400
     rows = [(1, "http://b.example/x", big), (2, "http://a.example/", big), (3, None, "small"), (4, "http://a.example/", "small"), (5, "x", None), (5, "x", None), (None, "http://c.example", big)]
