@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import bisect
 import gzip
+import hashlib
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -232,7 +233,8 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
     """Read the record of every capture back from its archive.
 
     Returns ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type``, ``refers_to``, ``url``,
-    ``time`` and ``payload`` (null for a revisit).  Records are read in the order in which they are stored.
+    ``time`` and ``payload`` (null for a revisit).  Size and digest are those of the payload as read; a revisit
+    has none and gives what its header states.  Records are read in the order in which they are stored.
     """
     names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "time", "payload"]
     kinds = [T.LongType(), T.LongType(), T.StringType(), T.StringType(), T.LongType(), T.StringType(), T.StringType(), T.BinaryType()]
@@ -258,9 +260,11 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
                 head, body = _headers(gzip.decompress(source(file).read_at(length, offset)))
                 http, rest = _headers(body[: int(head["content-length"])])
                 kind = head["warc-type"]
-                digest = head["warc-payload-digest"].removeprefix("sha1:")
-                payload = rest if kind == "response" else None
-                rows.append((page(head["warc-record-id"]), int(http["content-length"]), digest, kind, page(head.get("warc-refers-to")), head["warc-target-uri"], head["warc-date"], payload))
+                if kind == "response":
+                    payload, size, digest = rest, len(rest), hashlib.sha1(rest).hexdigest()
+                else:
+                    payload, size, digest = None, int(http["content-length"]), head["warc-payload-digest"].removeprefix("sha1:")
+                rows.append((page(head["warc-record-id"]), size, digest, kind, page(head.get("warc-refers-to")), head["warc-target-uri"], head["warc-date"], payload))
             return list(zip(*rows, strict=True)) if rows else [[]] * len(names)
 
         return work

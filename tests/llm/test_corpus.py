@@ -1,5 +1,7 @@
 """Corpus operators against brute force, libraries and round trips, on rows made up for the tests."""
 
+import gzip
+import hashlib
 import os
 import random
 import re
@@ -219,6 +221,17 @@ def test_archives_give_back_every_page(spark, tmp_dir):
     assert got == [(-1, "revisit", 2, 2000), (1, "revisit", 2, 2000), (2, "response", None, 2000), (3, "response", None, 5), (4, "response", None, 5), (5, "response", None, 0), (5, "response", None, 0)]
 
 
+def test_size_and_digest_are_those_of_the_payload_read(spark, tmp_dir):
+    # The record is damaged on purpose: its payload is not the one that its header describes.
+    record = archives._record(1, "http://a.example/", "2024-01-01T00:00:00Z", b"whole page", hashlib.sha1(b"whole page").hexdigest(), None)
+    damaged = gzip.compress(gzip.decompress(record).replace(b"whole page", b"whale page"))
+    with open(f"{tmp_dir}/one.warc.gz", "wb") as out:
+        out.write(damaged)
+    captures = spark.createDataFrame([("one.warc.gz", 0, len(damaged))], "file string, offset long, length long")
+    got = archives.read_records(captures, tmp_dir).first()
+    assert (bytes(got.payload), got.payload_bytes, got.payload_digest) == (b"whale page", 10, hashlib.sha1(b"whale page").hexdigest())
+
+
 @pytest.mark.parametrize("runs", [0, 1, 2, 3, 7])
 def test_loser_tree_merges_in_order(runs):
     rng = random.Random(runs)
