@@ -3,9 +3,9 @@
 ``write_archives`` stores one record for each page.  Of pages with equal payloads of at least
 ``LEAST_SHARED`` bytes, the one with the largest id is stored as a response and the others as
 revisits that refer to it.  Each task writes a compressed archive, and, as it goes, index runs:
-files of captures sorted by URL key and time.  ``merge_runs`` merges the runs of all tasks
-with a loser tree.  It cuts the key space into ranges, and each range is merged by one task,
-which reads only the batches of the runs that reach into it.  The result is ordered by range and within it.
+files of captures sorted by URL key, time and id.  ``merge_runs`` merges the runs of all tasks
+with a loser tree.  It cuts the order of all captures into ranges, also between captures of one URL,
+and each range is merged by one task, which reads only the batches of the runs that reach into it.  The result is ordered by range and within it.
 
 A null payload counts as empty, a null URL is written as an empty target, and a null id is kept.
 Repeated rows are each stored.  Other columns are ignored.  An empty table gives an empty index.
@@ -31,13 +31,16 @@ LEAST_SHARED = 1000
 #: Captures that a task sorts in memory as one run, and captures in one batch of a run.
 RUN_ROWS = 200_000
 BATCH_ROWS = 2048
-#: Keys sampled to cut the key space into even ranges.
+#: Captures sampled to cut their order into even ranges.
 SAMPLED_KEYS = 10_000
 
 CAPTURE = pa.schema(
     [("url_key", pa.string()), ("time", pa.string()), ("page_id", pa.int64()), ("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64())]
 )
 CAPTURE_SPARK = "url_key string, time string, page_id long, file string, offset long, length long"
+#: A batch of a run, with its first and last capture.
+PART = pa.schema([("run", pa.string()), ("batch", pa.int64()), ("first", pa.struct(list(CAPTURE))), ("last", pa.struct(list(CAPTURE)))])
+PART_SPARK = f"run string, batch long, first struct<{CAPTURE_SPARK}>, last struct<{CAPTURE_SPARK}>"
 
 
 def url_key(url: str) -> str:
@@ -137,13 +140,14 @@ class _ArchiveWriter:
             for number, at in enumerate(range(0, len(self.captures), BATCH_ROWS)):
                 rows = self.captures[at : at + BATCH_ROWS]
                 writer.write_batch(pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), CAPTURE, strict=True)], schema=CAPTURE))
-                yield {"run": run, "batch": number, "first": rows[0][0], "last": rows[-1][0]}
+                first, last = (dict(zip(CAPTURE.names, row, strict=True)) for row in (rows[0], rows[-1]))
+                yield {"run": run, "batch": number, "first": first, "last": last}
         self.captures = []
 
 
 def _order(capture: tuple) -> tuple:
-    """URL key, time and id, with null ids first."""
-    return capture[0], capture[1], capture[2] is not None, capture[2] or 0
+    """URL key, time and id, with null ids first, and then the place of the record, so that no two are equal."""
+    return capture[0], capture[1], capture[2] is not None, capture[2] or 0, capture[3], capture[4]
 
 
 def write_archives(
@@ -162,29 +166,28 @@ def write_archives(
     marked = rows.join(original, "digest", "left").select("page_id", "url", "time", "payload", "digest", refers_to.alias("refers_to"))
 
     def run(batches):
-        schema = pa.schema([("run", pa.string()), ("batch", pa.int64()), ("first", pa.string()), ("last", pa.string())])
         writer = _ArchiveWriter(folder)
         for batch in batches:
             for i in range(batch.num_rows):
                 writer.add(*(column[i].as_py() for column in batch.columns))
             if len(writer.captures) >= RUN_ROWS:
-                yield pa.RecordBatch.from_pylist(list(writer.finish_run()), schema=schema)
+                yield pa.RecordBatch.from_pylist(list(writer.finish_run()), schema=PART)
         described = list(writer.finish_run())
         if writer.archive is not None:
             writer.archive.close()
-        yield pa.RecordBatch.from_pylist(described, schema=schema)
+        yield pa.RecordBatch.from_pylist(described, schema=PART)
 
-    return stored(marked.mapInArrow(run, "run string, batch long, first string, last string"))
+    return stored(marked.mapInArrow(run, PART_SPARK))
 
 
-def _run_reader(folder: str, run: str, batches: list[int], low: str | None, high: str | None) -> Iterator[tuple]:
-    """Captures of a run with low <= URL key < high, one batch in memory at a time."""
+def _run_reader(folder: str, run: str, batches: list[int], low: tuple | None, high: tuple | None) -> Iterator[tuple]:
+    """Captures of a run from ``low`` to before ``high`` in order, one batch in memory at a time."""
     system, path = storage.located(f"{folder}/{run}")
     with system.open_input_file(path) as source:
         reader = pa.ipc.open_file(source)
         for number in batches:
             for row in zip(*(c.to_pylist() for c in reader.get_batch(number).columns), strict=True):
-                if (low is None or row[0] >= low) and (high is None or row[0] < high):
+                if (low is None or _order(row) >= low) and (high is None or _order(row) < high):
                     yield row
 
 
@@ -193,12 +196,15 @@ def merge_runs(runs: DataFrame, folder: str) -> DataFrame:
     spark = runs.sparkSession
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     share = min(1.0, SAMPLED_KEYS / max(1, runs.count()))
-    keys = sorted(r[0] for r in runs.select("first").sample(share, seed=7).collect())
+    keys = sorted(_order(r[0]) for r in runs.select("first").sample(share, seed=7).collect())
     cuts = sorted({keys[len(keys) * i // ranges] for i in range(1, ranges)}) if keys else []
 
     def reached():
         return lambda first, last: [
-            [list(range(bisect.bisect_right(cuts, a), bisect.bisect_right(cuts, b) + 1)) for a, b in zip(first.to_pylist(), last.to_pylist(), strict=True)]
+            [
+                list(range(bisect.bisect_right(cuts, _order(tuple(a.values()))), bisect.bisect_right(cuts, _order(tuple(b.values()))) + 1))
+                for a, b in zip(first.to_pylist(), last.to_pylist(), strict=True)
+            ]
         ]
 
     field = T.StructType([T.StructField("ranges", T.ArrayType(T.LongType()))])

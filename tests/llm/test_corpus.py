@@ -232,6 +232,14 @@ def test_size_and_digest_are_those_of_the_payload_read(spark, tmp_dir):
     assert (bytes(got.payload), got.payload_bytes, got.payload_digest) == (b"whale page", 10, hashlib.sha1(b"whale page").hexdigest())
 
 
+def test_captures_of_one_url_are_merged_by_several_tasks(spark, tmp_dir):
+    pages = spark.range(40).selectExpr("id as page_id", "'http://a.example/' as url", "'x' as html").repartition(4)
+    index = archives.merge_runs(archives.write_archives(pages, f"{tmp_dir}/warc", F.lit("2024-01-01").cast("timestamp")), f"{tmp_dir}/warc")
+    got = index.select("page_id", F.spark_partition_id().alias("task")).collect()
+    assert [r.page_id for r in got] == list(range(40))
+    assert len({r.task for r in got}) > 1
+
+
 @pytest.mark.parametrize("runs", [0, 1, 2, 3, 7])
 def test_loser_tree_merges_in_order(runs):
     rng = random.Random(runs)
