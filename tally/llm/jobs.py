@@ -81,5 +81,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shard of every document, of 64 that hold equal shares."""
-    return shards.assign_shards(read(spark, data_dir, "documents").select("doc_id"), SHARDS)
+    """Write the documents into 64 shards of equal shares, and return the shard in which each one lies."""
+    folder = scratch_dir(spark, "shards")
+    docs = read(spark, data_dir, "documents")
+    shards.write_shards(docs, folder, SHARDS)
+    return shards.read_shards(spark, folder, docs.schema).select("doc_id", "shard")

@@ -16,8 +16,9 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tally.llm.batches import quoted
 
@@ -61,3 +62,9 @@ def write_shards(df: DataFrame, folder: str, shards: Sequence[str], key: str = "
     placed = assign_shards(df, shards, key)
     part = F.pmod(F.xxhash64(*(F.col(quoted(c)) for c in df.columns)), F.lit(files))
     placed.repartition(len(shards) * files, "shard", part).write.partitionBy("shard").parquet(folder)
+
+
+def read_shards(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """The rows that ``write_shards`` wrote, of the given schema, each with the name of its ``shard``."""
+    fields = [f for f in schema if f.name != "shard"]
+    return spark.read.schema(T.StructType([*fields, T.StructField("shard", T.StringType())])).parquet(folder)

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tally.llm import archives, contamination, jaccard_join, line_dedup, personal_data, quality, sentence_pieces, shards, token_files
+from tally.llm import archives, contamination, jaccard_join, jobs, line_dedup, personal_data, quality, sentence_pieces, shards, token_files
 from tally.llm.components import connected_components
 from tally.llm.url_lists import judge_captures
 
@@ -258,6 +258,19 @@ def test_shards_own_equal_shares_and_move_little(docs, none, spark):
     assert shards.assign_shards(none, names).isEmpty()
 
 
+def test_documents_are_written_into_their_shards(spark, docs, none, texts, tmp_dir):
+    without_id = spark.createDataFrame([(None, f"text {i}", "x", "y") for i in range(40)], SCHEMA)
+    docs.unionByName(without_id).write.parquet(f"{tmp_dir}/documents.parquet")
+    placed = jobs.document_shards(spark, tmp_dir).collect()
+    assert sorted(str(r.doc_id) for r in placed) == sorted([str(t[0]) for t in texts] + ["None"] * 40)
+    assert len({r.shard for r in placed if r.doc_id is None}) > 1
+    names = ["a", "b", "c"]
+    for name, rows in (("some", docs), ("none", none)):
+        shards.write_shards(rows, f"{tmp_dir}/{name}", names, files=2)
+        written = shards.read_shards(spark, f"{tmp_dir}/{name}", rows.schema)
+        assert sorted(map(str, written.collect())) == sorted(map(str, shards.assign_shards(rows, names).collect()))
+
+
 def test_captures_are_judged_by_the_list_of_their_day(spark):
     entries = spark.sql("""select * from values ('bad.example', timestamp'2024-01-10', 'add', 'spam'), ('bad.example', timestamp'2024-02-01', 'remove', null),
         ('www.bad.example', timestamp'2024-03-01', 'add', 'malware'), (null, timestamp'2024-01-01', 'add', 'spam') as t(domain, at, action, category)""")
