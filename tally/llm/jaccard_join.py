@@ -239,10 +239,8 @@ def _tiles(members: DataFrame, percent: int) -> DataFrame:
     return dealt.withColumn("tile", F.xxhash64("family", "grade", F.least("block", "other"), F.greatest("block", "other")))
 
 
-def jaccard_groups(
-    docs: DataFrame, words: int = WORDS, percent: int = PERCENT, doc_id: str = "doc_id", text: str = "text"
-) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every document; ``percent`` is 70 to 100."""
+def _components(docs: DataFrame, words: int, percent: int, doc_id: str, text: str) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``n_shingles`` and ``component`` of every document; the last is null without words."""
     if not 70 <= percent <= 100:
         raise ValueError("percent must lie between 70 and 100")
     docs = docs.select(F.col(quoted(doc_id)).alias("doc_id"), F.col(quoted(text)).alias("text"))
@@ -272,7 +270,14 @@ def jaccard_groups(
     links = placed.repartition("tile").sortWithinPartitions("tile").mapInArrow(_compare_tiles(words, percent), "a long, b long")
     groups = connected_components(links).select(F.col("node").alias("set"), "component")
 
-    reached = found.drop("keys", "text_hash").join(groups, "set", "left").withColumn("component", F.coalesce("component", "set"))
+    return found.drop("keys").join(groups, "set", "left").withColumn("component", F.coalesce("component", "set")).drop("set")
+
+
+def jaccard_groups(
+    docs: DataFrame, words: int = WORDS, percent: int = PERCENT, doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` of every document; ``percent`` is 70 to 100."""
+    reached = _components(docs, words, percent, doc_id, text).drop("text_hash")
     least = reached.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return reached.join(least, "component", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
@@ -280,7 +285,20 @@ def jaccard_groups(
 
 
 def one_of_each_group(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents with the smallest id of their group, with all their columns."""
-    groups = jaccard_groups(docs, words, percent, doc_id, text)
-    gone = groups.where("doc_id != component_id").select(F.col("doc_id").alias("__gone")).distinct()
-    return docs.join(gone, F.col(quoted(doc_id)) == F.col("__gone"), "left_anti")
+    """One document of each group, with all its columns; texts without words all stay.
+
+    It is the one with the smallest id, nulls last, and of several texts with that id the one with the
+    smallest hash.  Of rows that repeat both id and text, one stays.
+    """
+    members = _components(docs, words, percent, doc_id, text).where("component is not null")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    first = members.groupBy("component").agg(F.min(order).alias("first"))
+    names = [F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash")]
+    judged = stored(members.join(first, "component").select(*names, order.eqNullSafe(F.col("first")).alias("stays")))
+    gone = judged.where("not stays").select("__id", "__hash")
+    repeated = judged.where("stays").groupBy("__id", "__hash").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    same = F.col(quoted(doc_id)).eqNullSafe(F.col("__id")) & (F.xxhash64(quoted(text)) == F.col("__hash"))
+    if repeated.isEmpty():
+        return docs.join(gone, same, "left_anti")
+    copies = docs.join(repeated, same, "left_semi").dropDuplicates([doc_id, text])
+    return docs.join(gone.unionByName(repeated), same, "left_anti").unionByName(copies)

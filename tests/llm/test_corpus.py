@@ -131,6 +131,18 @@ def test_large_families_are_split_without_losing_links(spark, monkeypatch, perce
     assert len(got) == 28
 
 
+def test_one_row_stays_of_each_group(spark):
+    """Ids that are null or shared by several texts neither save a copy nor take an unrelated text along."""
+    rng = random.Random(4)
+    a, b, c, alone = (prose(rng, 80) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a), (None, b), (None, b), (None, b + " end"), (3, c), (5, c + " end"), (5, alone), (6, ""), (7, None)]
+    left = [tuple(r) for r in jaccard_join.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    of_b = [r for r in left if r[0] is None]
+    assert len(of_b) == 1 and of_b[0] in rows
+    assert sorted(r for r in left if r[0] is not None and r[0] < 7) == [(1, a), (3, c), (5, alone), (6, "")]
+    assert (7, None) in left
+
+
 def test_components_of_a_long_path(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, 101), (101, 100), (7, 7), (None, 3)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
