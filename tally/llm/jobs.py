@@ -1,7 +1,7 @@
 """Jobs that apply each corpus operator to the tables of a data folder.
 
 Every job takes (spark, data_dir) and reads ``documents`` (doc_id, text, ...), ``benchmark`` (item_id,
-text) or ``pages`` (page_id, url, html).  Files of tokenizers are found in ``tokenizers``, by
+text), ``pages`` (page_id, url, html) or ``embeddings`` (vec_id, embedding).  Files of tokenizers are found in ``tokenizers``, by
 default the folder that the environment variable TOKENIZER_DIR names; it must exist on every node.
 """
 
@@ -12,7 +12,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import archives, contamination, jaccard_join, line_dedup, personal_data, quality, sentence_pieces, shards, token_files
+from tally.llm import (
+    archives,
+    contamination,
+    jaccard_join,
+    line_dedup,
+    mixing,
+    personal_data,
+    quality,
+    sentence_pieces,
+    shards,
+    source_audit,
+    token_files,
+    whitening,
+)
 from tally.session import scratch_dir
 from tally.sources.tables import table_path
 
@@ -86,3 +99,30 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents")
     shards.write_shards(docs, folder, SHARDS)
     return shards.read_shards(spark, folder, docs.schema).select("doc_id", "shard")
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words typical of each source."""
+    return source_audit.audit_sources(read(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 32) -> DataFrame:
+    """Every embedding along the first components of all of them, scaled to variance 1, one row per component."""
+    vectors = read(spark, data_dir, "embeddings")
+    model = whitening.fit_whitening(vectors, "embedding", components=components)
+    explained = model.variances / model.total_variance if model else []
+    rows = whitening.whiten(vectors, "embedding", model, ["vec_id"])
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n if model else 0).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit([float(x) for x in explained]).cast("array<double>"), F.col("at")).alias("explained"),
+        F.lit(model.identity_error if model else 0.0).alias("identity_error"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document go into a mix of the sources by weight, half as large again as the corpus."""
+    return mixing.mixing_plan(read(spark, data_dir, "documents")).drop("copies", "text_hash")
