@@ -21,10 +21,11 @@ counts as a document, repeated ones too.  Other columns are ignored.  An empty t
 
 from __future__ import annotations
 
-from collections import Counter
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,52 +33,139 @@ from tally.llm.batches import quoted, slices, utf8
 from tally.llm.storage import stored
 from tally.llm.words import blocks
 
-#: Counts that a task holds before it passes them on.
-HELD_COUNTS = 200_000
+#: Bytes of text split into terms at once, and counts that a task holds before it passes them on.
+BLOCK = 1 << 22
+HELD_COUNTS = 1_500_000
 _LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
+_COUNTS = "lang string, term string, docs long, source_no array<int>, n array<long>"
 
 
-def _term_counts(batches):
-    """Occurrences and documents of each term in each group, added up as far as memory allows."""
-    held: dict[tuple[bytes, bytes], tuple[Counter, Counter]] = {}
+def _pieces(texts: list[bytes]) -> Iterator[tuple[list[int], list[bytes]]]:
+    """Texts with their numbers, up to about ``BLOCK`` bytes at once; longer ones are cut between terms."""
+    numbers, pieces, size = [], [], 0
+    for i, text in enumerate(texts):
+        for at, end in blocks(text, BLOCK):
+            numbers.append(i)
+            pieces.append(text[at:end])
+            size += end - at
+            if size >= BLOCK:
+                yield numbers, pieces
+                numbers, pieces, size = [], [], 0
+    yield numbers, pieces
 
-    def flush():
-        for (lang, source), (terms, texts) in held.items():
-            columns = [[lang] * len(terms), [source] * len(terms), list(terms), list(terms.values()), [texts[t] for t in terms]]
-            arrays = [pa.array(x, type=pa.binary()).cast(pa.string()) for x in columns[:3]] + [pa.array(x, type=pa.int64()) for x in columns[3:]]
-            yield pa.RecordBatch.from_arrays(arrays, names=["lang", "source", "term", "n", "docs"])
-        held.clear()
 
-    for part in slices(batches):
-        for text, lang, source in zip(*(utf8(c) for c in part.columns), strict=True):
-            terms, texts = held.setdefault((lang, source), (Counter({b"": 0}), Counter()))
-            seen: set[bytes] = set()
-            for at, end in blocks(text):
-                found = text[at:end].translate(_LETTERS).split()
-                terms.update(found)
-                seen.update(found)
-            texts.update(seen)
-        if sum(len(terms) for terms, _ in held.values()) > HELD_COUNTS:
-            yield from flush()
-    yield from flush()
-
-
-def term_rows(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source", min_docs: int = 10) -> DataFrame:
-    """Terms in at least ``min_docs`` documents of a language, with their ``counts`` by source, in order.
-
-    An empty term lists all sources of the language.
-    """
-    columns = docs.select(*(F.col(quoted(c)).cast("string") for c in (text, lang, source)))
-    counts = columns.mapInArrow(_term_counts, "lang string, source string, term string, n long, docs long").repartition("lang", "term")
-    by_source = counts.groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
-    rows = by_source.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sort_array(F.collect_list(F.struct("source", "n"))).alias("counts"))
-    return rows.where((F.col("docs") >= min_docs) | (F.col("term") == ""))
+def _terms(numbers: list[int], pieces: list[bytes]) -> pa.Table:
+    """Every term of some texts, with the number of its text."""
+    data = np.frombuffer(b" " + b" ".join(pieces).translate(_LETTERS), dtype=np.uint8)
+    letters = data != 32
+    starts = np.flatnonzero(letters[1:] & ~letters[:-1]) + 1
+    ends = np.cumsum([len(x) + 1 for x in pieces]) if pieces else np.empty(0, dtype=np.int64)
+    offsets = np.append((np.cumsum(letters, dtype=np.int32)[starts] - 1), letters.sum()).astype(np.int32)
+    terms = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data[letters]))
+    return pa.table({"doc": np.array(numbers, dtype=np.int32)[np.searchsorted(ends, starts)], "term": terms})
+
+
+def _total(counts: pa.Table, keys: list[str], sums: list[str]) -> pa.Table:
+    made = counts.group_by(keys, use_threads=False).aggregate([(c, "sum") for c in sums])
+    return made.rename_columns([c.removesuffix("_sum") for c in made.column_names])
 
 
-def share(n: Column, total: Column, terms: Column) -> Column:
-    """Integer share of a term that occurs ``n`` times among ``total`` occurrences of ``terms`` terms."""
-    parts = F.lit(1_000_000_000) * (n.cast("decimal(20,0)") + 2)
-    return F.lit(1).cast("long") + F.call_function("div", parts, total + 2 * terms)
+def _term_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents and occurrences by source of the terms of each language, added up as far as memory allows."""
+    keys, sums = ["lang", "source_no", "term"], ["n", "docs"]
+    held: list[pa.Table] = []
+
+    def flush(counts: pa.Table) -> Iterator[pa.RecordBatch]:
+        rows = counts.group_by(["lang", "term"], use_threads=False).aggregate([("docs", "sum"), ("source_no", "list"), ("n", "list")])
+        yield from rows.select(["lang", "term", "docs_sum", "source_no_list", "n_list"]).rename_columns(["lang", "term", "docs", "source_no", "n"]).to_batches(10_000)
+
+    for part in slices(batches):
+        found = [_terms(*x).group_by(["doc", "term"], use_threads=False).aggregate([([], "count_all")]) for x in _pieces(utf8(part.column(0)))]
+        terms = pa.concat_tables(found).rename_columns(["doc", "term", "n"])
+        terms = terms if len(found) == 1 else _total(terms, ["doc", "term"], ["n"])
+        doc = terms["doc"].combine_chunks()
+        lang, source_no = part.column(1).take(doc), part.column(2).take(doc)
+        held.append(pa.table({"lang": lang, "source_no": source_no, "term": terms["term"], "n": terms["n"], "docs": np.ones(len(doc), dtype=np.int64)}))
+        if sum(map(len, held)) > HELD_COUNTS:
+            held = [_total(pa.concat_tables(held), keys, sums)]
+            if len(held[0]) > HELD_COUNTS / 2:
+                yield from flush(held.pop())
+    if held:
+        yield from flush(_total(pa.concat_tables(held), keys, sums))
+
+
+def _runs(*columns: pa.Array) -> np.ndarray:
+    """The number of the run of equal rows, in sorted columns, to which each row belongs."""
+    new = np.zeros(len(columns[0]), dtype=bool)
+    for column in columns:
+        new[1:] |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
+    return np.cumsum(new)
+
+
+def _merge_counts(min_docs: int):
+    """Add up sorted rows of counts, and keep the terms in at least ``min_docs`` documents."""
+
+    def merge(rows: pa.Table) -> pa.Table:
+        lang, term, docs, source_no, n = (c.combine_chunks() for c in rows.columns)
+        run = _runs(lang, term)
+        first = np.flatnonzero(np.diff(run, prepend=-1))
+        sources = source_no.flatten().to_numpy().astype(np.int64)
+        owner = np.repeat(run, source_no.value_lengths().to_numpy())
+        width = int(sources.max(initial=0)) + 1
+        pairs, at = np.unique(owner * width + sources, return_inverse=True)
+        sums = np.zeros(len(pairs), dtype=np.int64)
+        np.add.at(sums, at, n.flatten().to_numpy())
+        ends = pa.array(np.searchsorted(pairs, np.arange(len(first) + 1) * width), type=pa.int32())
+        lists = [pa.ListArray.from_arrays(ends, pa.array(x, type=t)) for x, t in ((pairs % width, pa.int32()), (sums, pa.int64()))]
+        columns = [lang.take(pa.array(first)), term.take(pa.array(first)), pa.array(np.add.reduceat(docs.to_numpy(), first)), *lists]
+        return pa.table(columns, names=["lang", "term", "docs", "source_no", "n"])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            rows = pa.table(batch.columns, names=["lang", "term", "docs", "source_no", "n"])
+            if len(rows):
+                merged = merge(pa.concat_tables([last, rows]) if last else rows).cast(rows.schema)
+                last = merged.slice(len(merged) - 1)  # the next rows may go on with this term
+                done = merged.slice(0, len(merged) - 1)
+                yield from done.filter(pc.greater_equal(done["docs"], min_docs)).to_batches()
+        if last:
+            yield from last.filter(pc.greater_equal(last["docs"], min_docs)).to_batches()
+
+    return run
+
+
+def shares(n: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """1 plus a thousand millionth part of ``(n + 2) / total``, rounded down, by long division in three digits."""
+    rest, share = n + 2, np.zeros_like(n)
+    for _ in range(3):
+        share = share * 1000 + rest * 1000 // total
+        rest = rest * 1000 % total
+    return share + 1
+
+
+def _rated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shares of each term in its sources, ``p``, and in its language, ``q``."""
+    for batch in batches:
+        lang, term, source_no, n, terms, lang_total, totals = batch.columns
+        lengths = source_no.value_lengths().to_numpy()
+        row = np.repeat(np.arange(len(batch)), lengths)
+        counts = n.flatten().to_numpy()
+        group = totals.offsets.to_numpy()[:-1][row] - totals.offsets[0].as_py() + source_no.flatten().to_numpy()
+        weight = 2 * terms.to_numpy()
+        p = shares(counts, totals.flatten().to_numpy()[group] + weight[row])
+        in_lang = np.bincount(row, minlength=len(batch)) * 0
+        np.add.at(in_lang, row, counts)
+        q = shares(in_lang, lang_total.to_numpy() + weight)
+        ends = pa.array(np.append(0, np.cumsum(lengths)), type=pa.int32())
+        lists = [pa.ListArray.from_arrays(ends, x) for x in (source_no.flatten(), pa.array(p))]
+        yield pa.RecordBatch.from_arrays([lang, term, *lists, pa.array(q)], names=["lang", "term", "source_no", "p", "q"])
+
+
+def _absent_share() -> Column:
+    """Share of a term that a source lacks; 1 where the language has no terms."""
+    parts = F.call_function("div", F.lit(2_000_000_000).cast("long"), F.col("total") + 2 * F.col("terms"))
+    return F.when(F.col("terms") > 0, parts).otherwise(0) + 1
 
 
 def difference(p: Column, q: Column) -> Column:
@@ -89,20 +177,21 @@ def _difference(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return (p - q) ** 2 // (p + q)
 
 
-def _pair_corrections(batches):
-    """Corrections for pairs of sources that share terms, from sorted rows of a language's tree."""
+def _pair_corrections(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Corrections for pairs of sources that share terms, from sorted rows of the tree."""
     for batch in batches:
-        paths = batch.column("path")
-        lengths = paths.value_lengths().to_numpy(zero_copy_only=False)
+        names, source_no, shares_of, terms, absent = batch.columns
+        lengths = source_no.value_lengths().to_numpy()
         rows, deepest = len(lengths), int(lengths.max(initial=0))
         inside = np.arange(deepest) < lengths[:, None]
-        source, p, p0 = (np.full((rows, deepest), -1) for _ in range(3))
-        for table, field in ((source, "source_no"), (p, "p"), (p0, "p0")):
-            table[inside] = paths.flatten().field(field).to_numpy(zero_copy_only=False)
-        lang = batch.column("lang").dictionary_encode().indices.to_numpy()
-        terms = batch.column("terms").to_numpy()
+        source, p, p0 = (np.full((rows, deepest), -1, dtype=np.int64) for _ in range(3))
+        source[inside], p[inside] = source_no.flatten().to_numpy(), shares_of.flatten().to_numpy()
+        starts = absent.offsets.to_numpy()[:-1] - absent.offsets[0].as_py()
+        p0[inside] = absent.flatten().to_numpy()[np.repeat(starts, lengths) + source[inside]]
+        lang, terms = _runs(names), terms.to_numpy()
         same = (source[1:] == source[:-1]) & (p[1:] == p[:-1]) & (lang[1:] == lang[:-1])[:, None]
-        shared = np.concatenate([[0], np.cumprod(same & inside[1:], axis=1).sum(axis=1)]).astype(np.int64)
+        shared = np.append(0, np.cumprod(same & inside[1:], axis=1).sum(axis=1))
+        width = int(source.max(initial=0)) + 1
         for depth in range(1, deepest):
             first = np.flatnonzero(shared <= depth)  # rows at which a node of this depth, or a gap, begins
             below = np.add.reduceat(terms, first)
@@ -110,12 +199,13 @@ def _pair_corrections(batches):
             b, b0 = p[first, depth, None], p0[first, depth, None]
             a, a0 = p[first, :depth], p0[first, :depth]
             due = below[:, None] * (_difference(a, b) - _difference(a, b0) - _difference(a0, b) + _difference(a0, b0))
-            pairs = np.stack([np.broadcast_to(x, due.shape).ravel() for x in (lang[first, None], source[first, :depth], source[first, depth, None])])
-            distinct, at = np.unique(pairs, axis=1, return_inverse=True)
-            sums = np.zeros(distinct.shape[1], dtype=np.int64)
-            np.add.at(sums, at.ravel(), due.ravel())
-            names = batch.column("lang").dictionary_encode().dictionary
-            yield pa.RecordBatch.from_arrays([names.take(pa.array(distinct[0])), *map(pa.array, distinct[1:]), pa.array(sums)], names=["lang", "a", "b", "value"])
+            pairs = (lang[first, None] * width + source[first, :depth]) * width + source[first, depth, None]
+            distinct, at = np.unique(pairs.ravel(), return_inverse=True)
+            sums = np.zeros(len(distinct), dtype=np.int64)
+            np.add.at(sums, at, due.ravel())
+            place = pa.array(np.searchsorted(lang, distinct // width**2))
+            columns = [names.take(place), pa.array(distinct // width % width), pa.array(distinct % width), pa.array(sums)]
+            yield pa.RecordBatch.from_arrays(columns, names=["lang", "a", "b", "value"])
 
 
 def audit_sources(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source", min_docs: int = 10, top: int = 10) -> DataFrame:
@@ -125,46 +215,49 @@ def audit_sources(docs: DataFrame, text: str = "text", lang: str = "lang", sourc
     ``term`` give terms that are more frequent in the source than in its language.  ``rank`` counts
     from the largest ``value``; ties go by name.
     """
-    rows = stored(term_rows(docs, text, lang, source, min_docs))
-    of_terms = F.col("term") != ""
-    totals = rows.select("lang", of_terms.cast("long").alias("term"), F.inline("counts")).groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    kept = rows.groupBy("lang").agg(F.count_if(of_terms).alias("terms"))
-    langs = totals.join(kept, "lang").groupBy("lang", "terms").agg(
-        F.sum("total").alias("lang_total"), F.sort_array(F.collect_list(F.struct("source", "total"))).alias("sources")
-    )
-    none = F.lit(0)
-    p0 = F.transform("sources", lambda s: F.when(F.col("terms") > 0, share(none, s["total"], F.col("terms"))).otherwise(1))
-    langs = stored(langs.select("lang", "terms", "lang_total", "sources.source", "sources.total", p0.alias("p0")).withColumnRenamed("source", "sources"))
-
-    def entry(count: Column) -> Column:
-        no = F.array_position("sources", count["source"]).cast("int")
-        p = share(count["n"], F.element_at("total", no), F.col("terms"))
-        return F.struct(no.alias("source_no"), p.alias("p"), F.element_at("p0", no).alias("p0"))
-
-    in_lang = F.aggregate("counts", F.lit(0).cast("long"), lambda n, c: n + c["n"])
-    present = F.transform(F.filter("counts", lambda c: c["n"] > 0), entry)
-    rated = rows.where(of_terms).join(langs, "lang").select("lang", "term", present.alias("path"), share(in_lang, F.col("lang_total"), F.col("terms")).alias("q"))
-
-    paths = rated.groupBy("lang", "path").agg(F.count("*").alias("terms"))
-    sorted_paths = paths.repartitionByRange("lang", "path").sortWithinPartitions("lang", "path")
-    both = sorted_paths.mapInArrow(_pair_corrections, "lang string, a long, b long, value long")
-
-    def others(df: DataFrame, value) -> DataFrame:
+    known = lambda c: F.coalesce(F.col(quoted(c)).cast("string"), F.lit(""))
+    texts = docs.select(F.col(quoted(text)).alias("text"), known(lang).alias("lang"), known(source).alias("source"))
+    number = F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1
+    groups = stored(texts.select("lang", "source").distinct().withColumn("source_no", number))
+
+    numbered = texts.join(groups, ["lang", "source"]).select("text", "lang", "source_no")
+    counts = numbered.mapInArrow(_term_counts, _COUNTS).repartition("lang", "term").sortWithinPartitions("lang", "term")
+    rows = stored(counts.mapInArrow(_merge_counts(min_docs), _COUNTS).drop("docs"))
+
+    in_source = rows.select("lang", F.inline(F.arrays_zip("source_no", "n"))).groupBy("lang", "source_no").agg(F.sum("n").alias("total"))
+    kept = rows.groupBy("lang").agg(F.count("*").alias("terms"))
+    every = groups.join(in_source, ["lang", "source_no"], "left").join(kept, "lang", "left").fillna(0, ["total", "terms"])
+    entries = F.sort_array(F.collect_list(F.struct("source_no", "source", "total", _absent_share().alias("p0"))))
+    langs = every.groupBy("lang", "terms").agg(F.sum("total").alias("lang_total"), entries.alias("e"))
+    langs = stored(langs.select("lang", "terms", "lang_total", F.col("e.source").alias("sources"), F.col("e.total").alias("totals"), F.col("e.p0").alias("p0")))
+
+    counted = rows.join(langs, "lang").select("lang", "term", "source_no", "n", "terms", "lang_total", "totals")
+    rated = stored(counted.mapInArrow(_rated, "lang string, term string, source_no array<int>, p array<long>, q long"))
+    present = rated.select("lang", "term", "q", F.inline(F.arrays_zip("source_no", "p")))
+
+    paths = rated.groupBy("lang", "source_no", "p").agg(F.count("*").alias("terms")).join(langs.select("lang", "p0"), "lang")
+    tree = paths.repartitionByRange("lang", "source_no", "p").sortWithinPartitions("lang", "source_no", "p")
+    both = tree.select("lang", "source_no", "p", "terms", "p0").mapInArrow(_pair_corrections, "lang string, a long, b long, value long")
+
+    def others(df: DataFrame, value: Column) -> DataFrame:
         """A row for each other source ``b`` of the language, with a value computed from its share of an absent term."""
-        return df.select("*", F.posexplode("p0").alias("b", "other")).where("a != b + 1").select("lang", "a", (F.col("b") + 1).alias("b"), value.alias("value"))
+        return df.select("*", F.posexplode("p0").alias("b", "other")).where("a != b").select("lang", "a", "b", value.alias("value"))
 
-    own = langs.select("*", F.posexplode("p0").alias("at", "mine")).withColumn("a", F.col("at") + 1)
+    own = langs.select("*", F.posexplode("p0").alias("a", "mine"))
     absent = others(own, F.col("terms") * difference(F.col("mine"), F.col("other")))
-    single = rated.select("lang", F.inline("path")).groupBy("lang", F.col("source_no").alias("a"), "p", F.col("p0").alias("mine")).agg(F.count("*").alias("n"))
-    alone = others(single.join(langs, "lang"), F.col("n") * (difference(F.col("p"), F.col("other")) - difference(F.col("mine"), F.col("other"))))
-    one_way = alone.unionByName(both)
+    single = present.groupBy("lang", F.col("source_no").alias("a"), "p").agg(F.count("*").alias("n")).join(langs, "lang")
+    mine = F.get("p0", F.col("a"))
+    alone = others(single, F.col("n") * (difference(F.col("p"), F.col("other")) - difference(mine, F.col("other"))))
+    one_way = stored(alone.unionByName(both).groupBy("lang", "a", "b").agg(F.sum("value").alias("value")))
     mirrored = one_way.select("lang", F.col("b").alias("a"), F.col("a").alias("b"), "value")
     pairs = absent.unionByName(one_way).unionByName(mirrored).groupBy("lang", "a", "b").agg(F.sum("value").alias("value"))
-    named = pairs.join(langs.select("lang", "sources"), "lang")
-    name = lambda no: F.element_at("sources", F.col(no).cast("int"))
-    by_pair = named.select("lang", name("a").alias("source"), F.lit("pair").alias("part"), name("b").alias("item"), "value")
-
-    typical = rated.select("lang", "term", "q", F.inline("path")).where("p > q").join(langs.select("lang", "sources"), "lang")
-    by_term = typical.select("lang", name("source_no").alias("source"), F.lit("term").alias("part"), F.col("term").alias("item"), difference(F.col("p"), F.col("q")).alias("value"))
-    rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
-    return by_pair.withColumn("rank", rank).unionByName(by_term.withColumn("rank", rank).where(F.col("rank") <= top))
+    name = lambda no: F.get("sources", F.col(no).cast("int"))
+    names = langs.select("lang", "sources")
+    by_pair = pairs.join(names, "lang").select("lang", name("a").alias("source"), F.lit("pair").alias("part"), name("b").alias("item"), "value")
+    by_pair = by_pair.withColumn("rank", F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")))
+
+    value = difference(F.col("p"), F.col("q")).alias("value")
+    rank = F.row_number().over(Window.partitionBy("lang", "source_no").orderBy(F.desc("value"), "term"))
+    typical = present.where("p > q").select("lang", "source_no", "term", value).withColumn("rank", rank).where(F.col("rank") <= top)
+    by_term = typical.join(names, "lang").select("lang", name("source_no").alias("source"), F.lit("term").alias("part"), F.col("term").alias("item"), "value", "rank")
+    return by_pair.unionByName(by_term)
