@@ -5,11 +5,14 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
-#: Spark SQL aggregates that accept a window frame.
+#: Spark SQL's aggregate functions.
 AGGREGATES = (
-    "any_value avg bool_and bool_or corr count count_if covar_pop covar_samp first kurtosis last max max_by "
-    "mean min min_by percentile_approx skewness stddev stddev_pop stddev_samp sum "
-    "var_pop var_samp variance"
+    "any any_value approx_count_distinct approx_percentile array_agg avg bit_and bit_or bit_xor bitmap_construct_agg "
+    "bitmap_or_agg bool_and bool_or collect_list collect_set corr count count_if count_min_sketch covar_pop covar_samp "
+    "every first first_value histogram_numeric hll_sketch_agg hll_union_agg kurtosis last last_value listagg max max_by "
+    "mean median min min_by mode percentile percentile_approx percentile_cont percentile_disc regr_avgx regr_avgy "
+    "regr_count regr_intercept regr_r2 regr_slope regr_sxx regr_sxy regr_syy skewness some std stddev stddev_pop "
+    "stddev_samp string_agg sum try_avg try_sum var_pop var_samp variance"
 ).split()
 _CALL = re.compile(rf"\b({'|'.join(AGGREGATES)})\s*\(", re.IGNORECASE)
 _FILTER = re.compile(r"\s*filter\s*\(", re.IGNORECASE)

@@ -8,6 +8,8 @@ explode, join or shuffle is involved, and the array never becomes a map
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,6 +38,18 @@ def event_param(key: str, params: str = "event_params", strict: bool = True) ->
     ).otherwise(first)
 
 
+def keys_once(keys: Sequence[str], params: str = "event_params") -> Column:
+    """True; fails the job for an event that repeats one of ``keys``.
+
+    Used as a filter, it also holds for parameters whose column the query drops later.
+    """
+    message = "event parameter key '%s' occurs more than once in one event"
+    checks = F.lit(True)
+    for key in keys:
+        checks = F.when(F.size(param_entries(key, params)) > 1, F.raise_error(F.lit(message % key)).cast("boolean")).otherwise(checks)
+    return checks
+
+
 def numeric_value(value: Column) -> Column:
     """First non-NULL of the int, float and double slots, as a double; the string slot is ignored."""
     return F.coalesce(

@@ -29,7 +29,7 @@ of all rows - collapses in partial buffers instead of landing in one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -45,6 +45,7 @@ STATUS_BAD_TIMESTAMP = "bad_timestamp"
 STATUS_BAD_VALUE = "bad_value"
 STATUS_AMBIGUOUS = "ambiguous_counter"
 STATUS_DUPLICATE = "duplicate key"
+BAD_FORMULA = "bad_formula"
 QUARANTINED = (STATUS_BAD_TIMESTAMP, STATUS_BAD_VALUE, STATUS_AMBIGUOUS)
 
 FACT_KEYS = ["table_name", "date_time_key", "server_name", "host_name"]
@@ -128,7 +129,6 @@ def header_layouts(samples: DataFrame, spec: CatalogSpec | None = None) -> DataF
 
 
 def _attach_layouts(samples: DataFrame, layouts: DataFrame) -> DataFrame:
-    layouts = materialize(layouts)
     rows, chars = layouts.agg(F.count(F.lit(1)), F.sum(F.length("_layout"))).first()
     size = (chars or 0) * LAYOUT_BYTES_PER_HEADER_CHAR
     if rows <= MAX_BROADCAST_LAYOUTS and size <= MAX_BROADCAST_LAYOUT_BYTES:
@@ -137,15 +137,17 @@ def _attach_layouts(samples: DataFrame, layouts: DataFrame) -> DataFrame:
     return joined.drop("_layout")
 
 
-def parse_samples(samples: DataFrame, spec: CatalogSpec | None = None) -> DataFrame:
+def parse_samples(
+    samples: DataFrame, spec: CatalogSpec | None = None, store: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
     """Adds header and value parts, the arity check, identity and minute.
 
     Header work comes from ``header_layouts`` joined back on the header text.
-    The layout table is materialized, its rows and header bytes are counted, and
+    The layout table is computed once by ``store``, its rows and header bytes are counted, and
     it is broadcast when both are small (it is: one row per server layout); otherwise AQE
     chooses the join at run time and splits skewed partitions.
     """
-    joined = _attach_layouts(samples, header_layouts(samples, spec))
+    joined = _attach_layouts(samples, store(header_layouts(samples, spec)))
     with_values = joined.withColumn("value_parts", fx.value_parts("values"))
     return with_values.withColumns(
         {
@@ -282,25 +284,16 @@ def new_facts(winners: DataFrame, stored_keys: DataFrame | None) -> DataFrame:
     return winners.join(stored_keys.select(*FACT_KEYS), FACT_KEYS, "left_anti")
 
 
-def statuses(
-    matched: DataFrame, cands: DataFrame, facts: DataFrame, ids: Sequence[str]
-) -> DataFrame:
+def statuses(matched: DataFrame, facts: DataFrame, ids: Sequence[str]) -> DataFrame:
     """One outcome per sample.
 
-    A loadable sample is a duplicate when any of its tables' rows did not
-    become a new fact row (an earlier arrival, in this load or a stored one,
-    holds the key).  The anti join is on (sample, table), which is unique on
-    both sides, so it has no hot keys.
+    A loadable sample is a duplicate when it did not become the fact row of every table
+    it feeds, because an earlier arrival, in this load or a stored one, holds the key.
     """
-    key = [*ids, "table_name"]
-    lost = cands.select(*key).join(facts.select(*key), key, "left_anti")
-    dup = lost.select(*ids).distinct().withColumn("_dup", F.lit(True))
-    joined = matched.select(*ids, "pre_status").join(dup, list(ids), "left")
-    status = F.coalesce(
-        F.col("pre_status"),
-        F.when(F.col("_dup"), F.lit(STATUS_DUPLICATE)),
-        F.lit(STATUS_OK),
-    )
+    won = facts.groupBy(*ids).agg(F.count(F.lit(1)).alias("_won"))
+    joined = matched.select(*ids, "pre_status", F.size("tables").alias("_feeds")).join(won, list(ids), "left")
+    lost = F.coalesce("_won", F.lit(0)) < F.col("_feeds")
+    status = F.coalesce("pre_status", F.when(lost, F.lit(STATUS_DUPLICATE)), F.lit(STATUS_OK))
     return joined.select(*ids, status.alias("status"))
 
 
@@ -399,10 +392,16 @@ def plan_load(
     ids: Sequence[str] = ("arrival_seq",),
     order: Sequence[str] = ("arrival_seq",),
     stored_keys: DataFrame | None = None,
+    once: bool = False,
 ) -> LoadPlan:
-    """Build the lazy plan of loading ``samples`` against already stored keys."""
+    """Build the lazy plan of loading ``samples`` against already stored keys.
+
+    With ``once`` the samples are parsed now, and all pieces read the result.
+    """
     matched = match_samples(parse_samples(samples, spec))
+    if once:
+        matched = materialize(matched.select(*dict.fromkeys([*ids, *order]), "date_time_key", "server_name", "host_key", "matched", "tables", "pre_status"))
     cands = candidates(matched, ids, order)
     winners = first_arrivals(cands, ids)
     facts = new_facts(winners, stored_keys)
-    return LoadPlan(matched, cands, winners, facts, statuses(matched, cands, facts, ids))
+    return LoadPlan(matched, cands, winners, facts, statuses(matched, facts, ids))

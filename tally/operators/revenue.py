@@ -37,6 +37,7 @@ from tally.functions.revenue import age_months, month_start, next_month, previou
 
 LEDGER_COLUMNS = ["period_month", "user_id", "month_revenue", "type_r", "coeff_mrr"]
 USER_ATTRIBUTES = ["game_name", "language", "has_older_device_model"]
+BRIDGE_PARTS = ["opening", "new_revenue", "reactivated", "expansion", "contraction", "churned", "closing"]
 
 
 def monthly_revenue(payments: DataFrame) -> DataFrame:
@@ -213,6 +214,38 @@ def ledger_summary(ledger: DataFrame, by: Iterable[str] = ()) -> DataFrame:
     )
 
 
+def revenue_bridge(payments: DataFrame) -> DataFrame:
+    """From each month's opening to its closing revenue, by what changed since the month before.
+
+    Every user-month enters its own month, as new, reactivated, expanded or contracted
+    revenue, and the next one, as opening revenue and, if the user then pays nothing, as churn.  One
+    aggregation over these entries gives months in which ``opening`` plus all changes equals ``closing``.
+    Unlike in the movement ledger, amounts are changes, and new revenue counts in its own month.
+    """
+    monthly = monthly_revenue(payments.where(F.col("payment_date").isNotNull()))
+    series = user_month_series(monthly.withColumn("month_revenue", F.coalesce("month_revenue", F.lit(0).cast("decimal(28,2)"))))
+    c, zero = F.col, F.lit(0).cast("decimal(29,2)")
+    amount, change = c("month_revenue"), c("month_revenue") - c("prev_pay_revenue")
+    first = c("prev_pay_month").isNull()
+    follows = F.coalesce(c("prev_pay_month") == c("prev_calendar"), F.lit(False))
+    stays = F.coalesce(c("next_pay_month") == c("next_calendar"), F.lit(False))
+
+    def entry(month: Column, **parts: Column) -> Column:
+        return F.struct(month.alias("period_month"), *(parts.get(p, zero).cast("decimal(29,2)").alias(p) for p in BRIDGE_PARTS))
+
+    own = entry(
+        c("period_month"),
+        new_revenue=F.when(first, amount).otherwise(zero),
+        reactivated=F.when(~first & ~follows, amount).otherwise(zero),
+        expansion=F.when(follows & (change > 0), change).otherwise(zero),
+        contraction=F.when(follows & (change < 0), change).otherwise(zero),
+        closing=amount,
+    )
+    after = entry(c("next_calendar"), opening=amount, churned=F.when(stays, zero).otherwise(-amount))
+    entries = series.select(F.inline(F.array(own, after)))
+    return entries.groupBy("period_month").agg(*(F.sum(p).cast("decimal(38,2)").alias(p) for p in BRIDGE_PARTS))
+
+
 def cohort_retention(payments: DataFrame) -> DataFrame:
     """Paying users per first-payment cohort and months since it.
 

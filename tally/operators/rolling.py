@@ -21,9 +21,11 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from tally.functions.formulas import replace_aggregates
 from tally.operators.catalog import CatalogSpec, Derived
@@ -103,6 +105,27 @@ def _with_fleet_values(rows: DataFrame, fleet: list[Derived], lookback_s: int) -
     return rows.withColumns({name: F.expr(f) for name, f in formulas.items()}).drop(*merged, *whole)
 
 
+def usable_formulas(spark: SparkSession, spec: CatalogSpec) -> tuple[CatalogSpec, list[tuple[str, Derived, str]]]:
+    """The catalog with NULL for each formula that Spark cannot evaluate, and those formulas with the reason.
+
+    Every formula is planned alone over an empty table with the columns of its own.
+    """
+    unusable = []
+    derived: dict[str, list[Derived]] = {}
+    for table in spec.tables:
+        columns = ["date_time_key timestamp", "server_name string", "host_name string", *(f"{c} double" for c in spec.fields[table])]
+        rows = spark.createDataFrame([], ", ".join([*columns, "_matched array<string>"]))
+        derived[table] = []
+        for d in spec.derived[table]:
+            try:
+                derive(rows, replace(spec, derived={table: [d]}), table)
+            except (AnalysisException, ValueError) as reason:
+                unusable.append((table, d, str(reason).partition("\n")[0]))
+                d = replace(d, formula="CAST(NULL AS DOUBLE)", kind="scalar")
+            derived[table].append(d)
+    return replace(spec, derived=derived), unusable
+
+
 def derive(
     rows: DataFrame,
     spec: CatalogSpec,

@@ -29,13 +29,16 @@ from tally.functions.web import (
     event_date,
     event_param,
     event_param_numeric,
+    keys_once,
     numeric_value,
     page_path,
     safe_corr,
     session_pair,
 )
+from tally.operators.as_of import with_latest
 
 SEGMENT_KEYS = ["event_date", "source", "medium", "event_campaign", "session_id", "user_pseudo_id"]
+SEGMENT_PARAMS = ("campaign", "ga_session_id", "session_engaged", "engagement_time_msec")
 FUNNEL_STEPS = ("add_to_cart", "begin_checkout", "purchase")
 REPORT_SHARD_RANGE = ("20210101", "2021231")
 
@@ -64,17 +67,20 @@ def filter_events(events: DataFrame, names: Iterable[str]) -> DataFrame:
 
 
 def segment_inputs(events: DataFrame) -> DataFrame:
-    """Per event: the segment keys and the values segments aggregate."""
-    return events.select(
+    """Per event: the segment keys and the values segments aggregate.
+
+    An event that repeats a parameter read here fails the job, whichever of the values are used.
+    """
+    return events.where(keys_once(SEGMENT_PARAMS)).select(
         event_date().alias("event_date"),
         F.col("traffic_source.source").alias("source"),
         F.col("traffic_source.medium").alias("medium"),
-        event_param("campaign")["string_value"].alias("event_campaign"),
-        event_param_numeric("ga_session_id").alias("session_id"),
+        event_param("campaign", strict=False)["string_value"].alias("event_campaign"),
+        event_param_numeric("ga_session_id", strict=False).alias("session_id"),
         "user_pseudo_id",
         "event_name",
-        event_param_numeric("session_engaged").alias("engaged"),
-        event_param("engagement_time_msec")["int_value"].alias("msec"),
+        event_param_numeric("session_engaged", strict=False).alias("engaged"),
+        event_param("engagement_time_msec", strict=False)["int_value"].alias("msec"),
     )
 
 
@@ -240,6 +246,55 @@ def engagement_correlation_by_source(segments: DataFrame) -> DataFrame:
     )
 
 
+def purchase_attribution(events: DataFrame, block_seconds: int = 86_400) -> DataFrame:
+    """Every purchase with the campaign through which its buyer last came, in any session.
+
+    Repeated purchase events count once.  The last touch is the buyer's latest event with a campaign at or
+    before the purchase; of several at one time, the campaign that sorts first counts.
+    """
+    checked = events.where(keys_once(["campaign"]))
+    purchases = (
+        filter_events(checked, ["purchase"])
+        .where(keys_once(["transaction_id", "currency", "value"]))
+        .select(
+            "user_pseudo_id",
+            "event_timestamp",
+            event_param("transaction_id", strict=False)["string_value"].alias("transaction_id"),
+            event_param("currency", strict=False)["string_value"].alias("currency"),
+            event_param_numeric("value", strict=False).alias("value"),
+        )
+        .distinct()
+    )
+    touches = (
+        checked.select("user_pseudo_id", "event_timestamp", event_param("campaign", strict=False)["string_value"].alias("campaign"))
+        .where(F.col("campaign").isNotNull())
+        .groupBy("user_pseudo_id", "event_timestamp")
+        .agg(F.min("campaign").alias("campaign"))
+        .select("*", F.struct("campaign", F.col("event_timestamp").alias("touch_timestamp")).alias("touch"))
+        .drop("campaign")
+    )
+    found = with_latest(purchases, touches, "user_pseudo_id", "event_timestamp", "touch", block_seconds * 1_000_000)
+    return found.select(*purchases.columns, "touch.campaign", "touch.touch_timestamp")
+
+
+def distinct_events(events: DataFrame) -> DataFrame:
+    """Each event once, with its own UTC day as ``table_suffix``.
+
+    Events are the same if all other columns are equal, nested lists in order.  Copies are
+    dropped before the shuffle where they meet.
+    """
+    same = [c for c in events.columns if c != "table_suffix"]
+    day = F.date_format(event_date(), "yyyyMMdd").alias("table_suffix")
+    return events.select(*same).distinct().select(*same, day).select(*events.columns)
+
+
+def moved_rows(events: DataFrame) -> DataFrame:
+    """Per UTC day: the rows of that day, and how many of them lie in another day's shard."""
+    day = F.date_format(event_date(), "yyyyMMdd")
+    moved = F.coalesce(day != F.col("table_suffix"), F.lit(True))
+    return events.groupBy(day.alias("table_suffix")).agg(F.count(F.lit(1)).alias("source_rows"), F.count_if(moved).alias("moved_rows"))
+
+
 def event_params_flat(events: DataFrame) -> DataFrame:
     """One flat typed row per event with the parameters the reports read."""
     return events.select(

@@ -8,26 +8,31 @@ the others build the same plan lazily and return one of its pieces.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.functions import counters as fx
 from tally.operators import catalog as cat
 from tally.operators import counters as ops
+from tally.operators.outages import counter_outages as find_outages
 from tally.operators.stats import exact_median
-from tally.session import prepare, scratch_dir
-from tally.sources.logs import latest_samples, read_counter_logs
+from tally.session import prepare, scratch_dir, spread
+from tally.sources.logs import LOG_IDS, LOG_ORDER, latest_samples, read_counter_logs, with_arrival_text
 from tally.sources.tables import read_table
 from tally.sources.warehouse import CounterWarehouse, LoadResult
 
-LOG_IDS = ("log_path", "line_no")
-LOG_ORDER = ("_ts_text", "values", "line_no", "log_path")
-
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(prepare(spark), data_dir, "counter_samples")
 
 
+def _spread_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The samples, dealt over the cluster's cores for a load that parses them."""
+    return spread(_samples(spark, data_dir))
+
+
 def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(prepare(spark), data_dir, "etl_fields")
 
@@ -40,20 +45,17 @@ def _log_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_counter_logs(read_table(prepare(spark), data_dir, "perf_log_lines"))
 
 
-def with_arrival_text(samples: DataFrame) -> DataFrame:
-    """Adds the full timestamp text of a log sample, its first arrival-order key."""
-    return samples.withColumn("_ts_text", F.try_element_at(fx.value_parts("values"), F.lit(1)))
-
-
 def _warehouse(spark: SparkSession, data_dir: str, purpose: str, root: str | None = None) -> CounterWarehouse:
     spec = _spec(spark, data_dir)
     return CounterWarehouse(spark, root or scratch_dir(spark, purpose), spec)
 
 
-def load_counter_samples(spark: SparkSession, data_dir: str, purpose: str) -> tuple[CounterWarehouse, LoadResult]:
+def load_counter_samples(
+    spark: SparkSession, data_dir: str, purpose: str, keep_staged: bool = False
+) -> tuple[CounterWarehouse, LoadResult]:
     """Load the whole sample table into a fresh star schema."""
     wh = _warehouse(spark, data_dir, purpose)
-    return wh, wh.load(_samples(spark, data_dir), load_id=0)
+    return wh, wh.load(_spread_samples(spark, data_dir), load_id=0, keep_staged=keep_staged)
 
 
 # loads
@@ -64,7 +66,7 @@ def counter_etl(spark: SparkSession, data_dir: str, root: str | None = None, loa
     with an id of its own, may have filled before.  Repeating an id replays that load.
     """
     wh = _warehouse(spark, data_dir, "counter_etl", root)
-    return wh.load(_samples(spark, data_dir), load_id).statuses
+    return wh.load(_spread_samples(spark, data_dir), load_id).statuses
 
 
 def counter_log_etl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +76,18 @@ def counter_log_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.load(samples, load_id=0, ids=LOG_IDS, order=LOG_ORDER).statuses
 
 
+def counter_log_backfill(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load each log's newest line, then every line, into one star schema; the second load's status per line.
+
+    This completes a schema that a collector has fed with newest lines only.  Lines it has stored are duplicates.
+    """
+    wh = _warehouse(spark, data_dir, "counter_log_backfill", root)
+    samples = _log_samples(spark, data_dir)
+    for load_id, chosen in enumerate([latest_samples(samples), samples]):
+        result = wh.load(with_arrival_text(chosen), load_id, ids=LOG_IDS, order=LOG_ORDER)
+    return result.statuses
+
+
 def counter_snapshot_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only the newest line of each log, as a per-run collector would."""
     wh = _warehouse(spark, data_dir, "counter_snapshot_etl")
@@ -85,7 +99,7 @@ def counter_snapshot_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_counter_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two loads split at the median arrival; derived values as stored afterwards."""
     wh = _warehouse(spark, data_dir, "incremental_counter_load")
-    samples = _samples(spark, data_dir)
+    samples = _spread_samples(spark, data_dir)
     median = exact_median(samples, "arrival_seq")
     wh.load(samples.where(F.col("arrival_seq") <= F.lit(median)), load_id=1)
     wh.load(samples.where(F.col("arrival_seq") > F.lit(median)), load_id=2)
@@ -107,7 +121,7 @@ def host_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def counter_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error log rows of quarantined samples."""
     wh, _ = load_counter_samples(spark, data_dir, "counter_errors")
-    return wh.read_errors().drop("load_id")
+    return wh.read_errors().where(F.col("error_code").isin(*ops.QUARANTINED)).drop("load_id")
 
 
 def fact_values(facts: DataFrame) -> DataFrame:
@@ -123,7 +137,7 @@ def fact_values(facts: DataFrame) -> DataFrame:
 
 def counter_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metric values the load writes into the fact tables, in long form."""
-    _, result = load_counter_samples(spark, data_dir, "counter_fact_rows")
+    _, result = load_counter_samples(spark, data_dir, "counter_fact_rows", keep_staged=True)
     return fact_values(result.facts)
 
 
@@ -139,6 +153,26 @@ def fleet_rolling_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.derived_rows(("fleet",))
 
 
+def formula_values(
+    spark: SparkSession, data_dir: str, formulas: Sequence[tuple[str, str, str, str, str]], purpose: str = "formula_values"
+) -> DataFrame:
+    """Load every sample with other derived columns than the catalog's, and return what was stored in them.
+
+    Each of ``formulas`` names a table, the metric whose samples get the value, the derived column, its
+    formula and its kind.  A row stands for each stored fact row that has the metric, with NULL where
+    the formula gives none.
+    """
+    columns = ["table_name", "field_name", "field_agg_name", "field_agg_formula", "field_agg_kind"]
+    wanted = spark.createDataFrame(list(formulas), ", ".join(f"{c} string" for c in columns))
+    catalog = _catalog(spark, data_dir).select("field_description", "table_name", "field_name").join(wanted, columns[:2], "left")
+    wh = CounterWarehouse(spark, scratch_dir(spark, purpose), cat.compile_catalog(catalog))
+    facts = wh.load(_spread_samples(spark, data_dir), load_id=0, keep_staged=True).facts
+    held = facts.select(*ops.FACT_KEYS, F.explode(F.map_keys("metrics")).alias("field_name"))
+    asked = held.join(wanted.select("table_name", "field_name", "field_agg_name"), ["table_name", "field_name"])
+    keys = [*ops.FACT_KEYS, "field_agg_name"]
+    return asked.select(*keys).join(wh.derived_rows(cat.KINDS), keys, "left")
+
+
 def counter_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly count, average, minimum and maximum of every loaded metric per host."""
     wh, _ = load_counter_samples(spark, data_dir, "counter_hourly_rollup")
@@ -152,8 +186,8 @@ def counter_daily_percentiles(spark: SparkSession, data_dir: str, accuracy: int
 
 
 # lazy pieces of the load plan
-def _plan(spark: SparkSession, data_dir: str) -> ops.LoadPlan:
-    return ops.plan_load(_samples(spark, data_dir), _spec(spark, data_dir))
+def _plan(spark: SparkSession, data_dir: str, once: bool = False) -> ops.LoadPlan:
+    return ops.plan_load(_spread_samples(spark, data_dir) if once else _samples(spark, data_dir), _spec(spark, data_dir), once=once)
 
 
 def pivot_counters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,7 +203,7 @@ def reject_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load outcome counts per server and host."""
-    plan = _plan(spark, data_dir)
+    plan = _plan(spark, data_dir, once=True)
     ident = plan.matched.select("arrival_seq", "server_name", F.col("host_key").alias("host_name"))
     joined = plan.statuses.join(ident, "arrival_seq")
     return joined.groupBy("server_name", "host_name", "status").agg(
@@ -179,6 +213,11 @@ def ingest_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def counter_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches longer than the lookback in which a server stored no counters, with the samples that failed in them."""
+    return find_outages(_plan(spark, data_dir).matched)
+
+
 def clean_counter_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Header and value lines normalised the way a collector prepares them for loading."""
     return ops.clean_counter_lines(_samples(spark, data_dir))

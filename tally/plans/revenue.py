@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.operators import revenue as ops
+from tally.operators.churn import churn_risk
 from tally.session import prepare, scratch_dir
 from tally.sources.ledger import LedgerStore
 from tally.sources.tables import read_table
@@ -133,3 +137,41 @@ def mrr_ledger_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     for batch in payment_batches(_payments(spark, data_dir)):
         store.apply(batch)
     return store.read_ledger()
+
+
+def ledger_refresh_cost(spark: SparkSession, data_dir: str, days: Sequence[str] = ("2023-12-29", "2023-12-30", "2023-12-31")) -> DataFrame:
+    """What each refresh of the stored ledger writes, against the rows the ledger has by then.
+
+    The first refresh takes the payments before the first of ``days`` and those without a date, each
+    later one those from its day up to the next.
+    """
+    store = LedgerStore(spark, scratch_dir(spark, "ledger_refresh_cost"))
+    payments = _payments(spark, data_dir)
+    number = F.lit(1)
+    for day in days:
+        number = number + F.coalesce((F.col("payment_date") >= F.lit(day).cast("date")).cast("int"), F.lit(0))
+    numbered = payments.withColumn("refresh", number)
+    sizes = numbered.groupBy("refresh").agg(F.count(F.lit(1)).alias("payments"), F.count_distinct(F.struct("user_id")).alias("touched_users"))
+    versions = []
+    for refresh in range(1, len(days) + 2):
+        version = store.apply(numbered.where(F.col("refresh") == refresh).drop("refresh"))
+        versions.append((refresh, version, store.read_ledger().count()))
+    refreshes = spark.createDataFrame(versions, "refresh int, version long, ledger_rows long")
+    found = refreshes.join(sizes, "refresh", "left").join(store.written_rows(), "version", "left")
+    return found.select(
+        "refresh",
+        F.coalesce("payments", F.lit(0)).alias("payments"),
+        F.coalesce("touched_users", F.lit(0)).alias("touched_users"),
+        "ledger_rows",
+        F.coalesce("rows", F.lit(0)).alias("rewritten_rows"),
+    )
+
+
+def mrr_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue from opening to closing, by new, reactivated, expanded, contracted and churned revenue."""
+    return ops.revenue_bridge(_payments(spark, data_dir))
+
+
+def churn_risk_model(spark: SparkSession, data_dir: str, since: str = "2023-01-01") -> DataFrame:
+    """The risk that each paying user stops paying after a month, for the months from ``since`` on."""
+    return churn_risk(_payments(spark, data_dir), dt.date.fromisoformat(since))

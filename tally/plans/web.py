@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tally import schemas
 from tally.operators import web as ops
 from tally.operators.propensity import purchase_propensity
-from tally.session import prepare
-from tally.sources.shards import scan_date_shards
-from tally.sources.tables import read_table, table_path
+from tally.session import prepare, scratch_dir
+from tally.sources.shards import scan_date_shards, write_date_shards
+from tally.sources.tables import read_table, scan_table, table_path
 
 LO, HI = ops.REPORT_SHARD_RANGE
 
@@ -107,3 +109,20 @@ def web_events_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchase_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learned purchase probability of every session segment."""
     return purchase_propensity(ops.session_segments(report_events(spark, data_dir)))
+
+
+def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every purchase with the campaign through which its buyer last came."""
+    return ops.purchase_attribution(report_events(spark, data_dir))
+
+
+def rebuild_event_shards(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Store each event once under its own UTC day in ``path``, and count what each day holds and held.
+
+    Without ``path``, the store goes to the shared scratch folder.
+    """
+    events = all_events(spark, data_dir)
+    path = path or f"{scratch_dir(spark, 'event_shards')}/web_events.parquet"
+    write_date_shards(ops.distinct_events(events), path)
+    stored = scan_table(spark, path, schemas.WEB_EVENTS).groupBy("table_suffix").agg(F.count(F.lit(1)).alias("events"))
+    return stored.join(ops.moved_rows(events), "table_suffix")

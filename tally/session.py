@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +58,31 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/tally/{purpose}/{uuid.uuid4().hex}"
 
 
+class Staging:
+    """Intermediate tables of one run, in a new folder of the shared scratch storage.
+
+    They cut the lineage as a reliable checkpoint does, but are compressed, are read by column
+    and partition, and go away when the run is done.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self.spark = spark
+        self.path = scratch_dir(spark, purpose)
+        self.tables = 0
+
+    def keep(self, df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Compute ``df`` once and read it back, stored in one folder for each value of the columns ``by``."""
+        self.tables += 1
+        path = f"{self.path}/{self.tables}"
+        df.write.partitionBy(*by).parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def close(self) -> None:
+        """Remove the tables; nothing that reads them can run after this."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 @contextmanager
 def null_on_error(spark: SparkSession) -> Iterator[None]:
     """Expressions added inside give NULL where a value cannot be computed, instead of failing the job."""

@@ -19,34 +19,38 @@ one block.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tally.functions.counters import value_parts
 from tally.session import materialize
 
 BLOCK_LINES = 65_536
 HEADER_MARK = '"\\\\'
+#: What identifies a log sample, and the order in which samples count as arrived.
+LOG_IDS = ("log_path", "line_no")
+LOG_ORDER = ("_ts_text", "values", "line_no", "log_path")
 SNAPSHOT_TIME_FORMAT = "MM/dd/yyyy HH:mm:ss"
 
 
-def read_log_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    """Lines of raw log text files matching ``pattern``, numbered within each file.
+def raw_log_text(text: DataFrame) -> DataFrame:
+    """Lines of text files with the place they come from; works on ``read.text`` and ``readStream.text``."""
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return text.select(path.alias("log_path"), F.col("_metadata.file_block_start").alias("_split"), F.col("value").alias("line"))
+
 
-    Produces the ``(log_path, line_no, line)`` layout.  Text files carry no row
-    index, and a file may be large, so files are read in byte splits like any
+def number_lines(raw: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
+    """Number the lines of ``raw_log_text`` within each file: ``log_path, line_no, line``.
+
+    Text files carry no row index, and a file may be large, so files are read in byte splits like any
     text source: each split's lines are numbered by their order inside the
     split, and each split is offset by the line counts of the file's earlier
-    splits (a prefix sum over a table with one row per split).  The line table
-    is checkpointed first so row numbering is computed exactly once.
+    splits (a prefix sum over a table with one row per split).  The lines
+    are stored first so that they are numbered exactly once.
     """
-    text = spark.read.text(pattern)
-    raw = text.select(
-        F.col("_metadata.file_path").alias("log_path"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_row"),
-        F.col("value").alias("line"),
-    )
-    raw = materialize(raw)
+    raw = store(raw.withColumn("_row", F.monotonically_increasing_id()))
     splits = raw.groupBy("log_path", "_split").agg(
         F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
@@ -61,6 +65,11 @@ def read_log_lines(spark: SparkSession, pattern: str) -> DataFrame:
     return lines.select("log_path", line_no.cast("long").alias("line_no"), "line")
 
 
+def read_log_lines(spark: SparkSession, pattern: str) -> DataFrame:
+    """Lines of raw log text files matching ``pattern``, numbered within each file."""
+    return number_lines(raw_log_text(spark.read.text(pattern)))
+
+
 def is_header_line(line: str = "line"):
     second = F.try_element_at(F.split(F.col(line), ",", -1), F.lit(2))
     return F.coalesce(F.startswith(second, F.lit(HEADER_MARK)), F.lit(False))
@@ -132,3 +141,8 @@ def latest_samples(samples: DataFrame) -> DataFrame:
     )
     agg = timed.groupBy("log_path").agg(best.alias("s"))
     return agg.select("log_path", "s.line_no", "s.host_name", "s.header", "s.values")
+
+
+def with_arrival_text(samples: DataFrame) -> DataFrame:
+    """Adds the full timestamp text of a log sample, its first arrival-order key."""
+    return samples.withColumn("_ts_text", F.try_element_at(value_parts("values"), F.lit(1)))

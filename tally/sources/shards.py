@@ -19,3 +19,8 @@ def scan_date_shards(spark: SparkSession, path: str, lo: str, hi: str) -> DataFr
     """
     events = spark.read.schema(schemas.WEB_EVENTS).parquet(path)
     return events.where(F.col("table_suffix").between(F.lit(lo), F.lit(hi)))
+
+
+def write_date_shards(events: DataFrame, path: str) -> None:
+    """Store events in one folder ``table_suffix=yyyyMMdd`` per shard; a large day is split over several files."""
+    events.hint("rebalance", "table_suffix").write.mode("errorifexists").partitionBy("table_suffix").parquet(path)

@@ -5,7 +5,7 @@ Layout under one root folder::
     facts/<table_name>/label_yyyy_mm_dd=<day>/   one dataset per fact table
     date_time/                                   minute dimension
     host/                                        (server, host) dimension
-    etl_errors/load_id=<n>/                      quarantined samples
+    etl_errors/load_id=<n>/                      quarantined samples and unusable formulas
     load_status/load_id=<n>/                     one outcome per sample
 
 Parquet has no UPDATE or MERGE, so a load derives everything first and only
@@ -15,14 +15,21 @@ Errors and statuses are written per ``load_id`` with dynamic partition
 overwrite, so replaying a load (for instance a streaming micro-batch after a
 failure) replaces its own rows.  Fact rows carry ``load_id`` as well: a replay
 treats keys it wrote itself as its own, so it returns the same statuses and
-appends nothing twice.  Everything a load reads several times is first
-materialized with a reliable checkpoint, so no lazy re-evaluation can observe
-the load's own writes.  One writer at a time is assumed.
+appends nothing twice.  One writer at a time is assumed.
+
+A load parses its samples once and finds the winner of each fact key once.  Both results are
+staged in the shared scratch storage, the winners in one folder per fact table, so
+each table's write reads only its own rows.  The tables, dimensions and logs
+are then written at the same time, and the staged files are removed.
+
+A formula of the catalog that Spark cannot evaluate over its table leaves its own column NULL
+and one error row per load; everything else loads as it would without it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,18 +40,40 @@ from tally import schemas
 from tally.operators import counters as ops
 from tally.operators import rolling
 from tally.operators.catalog import CatalogSpec
-from tally.session import materialize, spread
+from tally.session import Staging
 from tally.sources.tables import read_or_empty
 
 DAY_PARTITION = "label_yyyy_mm_dd"
+#: Tables, dimensions and logs of a load written at the same time.
+WRITES_AT_ONCE = 6
 
 
 @dataclass
 class LoadResult:
-    """Outcome of one load: statuses as stored, and the new fact rows (long metrics map)."""
+    """Outcome of one load: statuses as stored and, until ``discard``, the fact keys of its samples.
+
+    ``arrivals`` has the first sample of every key that this load's valid samples hold, with its metrics by
+    field, the number of others (``rejected``), and the load that had stored the key before, if
+    any (``held_by``).
+    """
 
     statuses: DataFrame
-    facts: DataFrame
+    arrivals: DataFrame
+    staging: Staging
+
+    @property
+    def facts(self) -> DataFrame:
+        """The fact rows that this load added, before derived metrics."""
+        return self.arrivals.where(F.col("held_by").isNull())
+
+    def discard(self) -> None:
+        """Remove the staged files behind ``arrivals``."""
+        self.staging.close()
+
+
+def _replace_load(df: DataFrame, path: str) -> None:
+    """Write the rows of one load, in place of those of an earlier attempt."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(path)
 
 
 class CounterWarehouse:
@@ -53,7 +82,7 @@ class CounterWarehouse:
     def __init__(self, spark: SparkSession, root: str, spec: CatalogSpec):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.spec = spec
+        self.spec, self.unusable = rolling.usable_formulas(spark, spec)
 
     # locations and schemas
     def fact_path(self, table: str) -> str:
@@ -102,15 +131,17 @@ class CounterWarehouse:
     def read_statuses(self, ids: Sequence[T.StructField]) -> DataFrame:
         return read_or_empty(self.spark, self.status_path, self.status_schema(ids))
 
-    def stored_keys(self, days: Sequence[str]) -> DataFrame:
-        """Fact keys (with their load) stored on the given days, over all tables.
+    def stored_keys(self, days: Sequence[str] | None = None) -> DataFrame:
+        """Fact keys (with their load) stored on the given days (default: all), over all tables.
 
         Duplicate keys can only collide on the same minute, so only the
         batch's own day partitions are read (partition pruning).
         """
         parts = []
         for table in self.spec.tables:
-            facts = self.read_facts(table).where(F.col(DAY_PARTITION).isin(list(days)))
+            facts = self.read_facts(table)
+            if days is not None:
+                facts = facts.where(F.col(DAY_PARTITION).isin(list(days)))
             parts.append(
                 facts.select(
                     F.lit(table).alias("table_name"),
@@ -133,90 +164,89 @@ class CounterWarehouse:
         ids: Sequence[str] = ("arrival_seq",),
         order: Sequence[str] = ("arrival_seq",),
         lookback_minutes: int = rolling.DEFAULT_LOOKBACK_MINUTES,
+        keep_staged: bool = False,
     ) -> LoadResult:
-        """Load samples; return their statuses as stored and the new fact rows.
+        """Load samples; return their statuses as stored.
 
         ``ids`` identify a sample in the status output; ``order`` is the
         arrival order that decides which of several samples with one fact key
-        wins.
+        wins.  With ``keep_staged`` the result's ``arrivals`` can be read until it is discarded.
         """
-        spec = self.spec
+        staging = Staging(self.spark, "counter-load")
+        try:
+            result = self._load(samples, load_id, ids, order, lookback_minutes, staging)
+        except BaseException:
+            staging.close()
+            raise
+        if not keep_staged:
+            result.discard()
+        return result
+
+    def _load(
+        self, samples: DataFrame, load_id: int, ids: Sequence[str], order: Sequence[str], lookback_minutes: int, staging: Staging
+    ) -> LoadResult:
         id_fields = [samples.schema[c] for c in ids]
         order_keys = [f"_order_{i}" for i in range(len(order))]
-        samples = spread(samples)
-        slim = ops.match_samples(ops.parse_samples(samples, spec)).select(
-            *ids,
-            *[F.col(c).alias(k) for c, k in zip(order, order_keys)],
-            "date_time_key",
-            "server_name",
-            "host_key",
-            "matched",
-            "tables",
-            "pre_status",
-            "arity_ok",
-            "host_name",
-            F.when(F.col("pre_status").isin(*ops.QUARANTINED), F.col("header")).alias("header"),
-            F.when(F.col("pre_status").isin(*ops.QUARANTINED), F.col("values")).alias("values"),
+        quarantined = F.col("pre_status").isin(*ops.QUARANTINED)
+        matched = staging.keep(
+            ops.match_samples(ops.parse_samples(samples, self.spec, staging.keep)).select(
+                *ids,
+                *[F.col(c).alias(k) for c, k in zip(order, order_keys)],
+                "date_time_key",
+                "server_name",
+                "host_key",
+                "matched",
+                "tables",
+                "pre_status",
+                "host_name",
+                F.when(quarantined, F.col("header")).alias("header"),
+                F.when(quarantined, F.col("values")).alias("values"),
+            )
         )
-        matched = materialize(slim)
         cands = ops.candidates(matched, ids, order_keys)
-        days = [
-            r[0]
-            for r in cands.select(F.date_format("date_time_key", "yyyy-MM-dd")).distinct().collect()
+        loadable = matched.where(F.col("pre_status").isNull() & (F.size("tables") > 0))
+        days = [r[0] for r in loadable.select(F.date_format("date_time_key", "yyyy-MM-dd")).distinct().collect()]
+        stored = self.stored_keys(days).withColumnRenamed("load_id", "held_by")
+        winners = ops.first_arrivals(cands, ids).join(stored, ops.FACT_KEYS, "left")
+        arrivals = staging.keep(winners, by=["table_name"])
+        new = F.col("held_by").isNull()
+        won = arrivals.where(new | (F.col("held_by") == load_id))
+
+        with_load = lambda df: df.withColumn("load_id", F.lit(load_id).cast("long"))
+        writes = [self._fact_write(table, arrivals.where(new), days, with_load, load_id, lookback_minutes) for table in self.spec.tables]
+        minutes = ops.time_rows(loadable).join(self.read_time().select("date_time_key"), "date_time_key", "left_anti")
+        hosts = ops.host_rows(loadable.withColumn("host_name", F.col("host_key")))
+        hosts = hosts.join(self.read_hosts(), ["server_name", "host_name"], "left_anti")
+        errors = ops.error_rows(matched).unionByName(self._formula_errors())
+        writes += [
+            lambda: minutes.write.mode("append").parquet(self.time_path),
+            lambda: hosts.write.mode("append").parquet(self.host_path),
+            lambda: _replace_load(with_load(errors), self.errors_path),
+            lambda: _replace_load(with_load(ops.statuses(matched, won, ids)), self.status_path),
         ]
-        stored = self.stored_keys(days) if days else None
-        others = None if stored is None else stored.where(F.col("load_id") != F.lit(load_id))
-        winners = ops.first_arrivals(cands, ids)
-        facts = materialize(ops.new_facts(winners, others))
-        statuses = ops.statuses(matched, cands, facts, ids)
-        to_write = facts
-        if stored is not None:
-            own = stored.where(F.col("load_id") == F.lit(load_id))
-            to_write = facts.join(own.select(*ops.FACT_KEYS), ops.FACT_KEYS, "left_anti")
-
-        for table in spec.tables:
-            rows = ops.wide_facts(to_write, spec, table)
-            history = None
-            if days and any(d.kind != "scalar" for d in spec.derived[table]):
-                back = rolling.history_days(days, lookback_minutes)
-                history = (
-                    self.read_facts(table)
-                    .where(F.col(DAY_PARTITION).isin(back))
-                    .where(F.col("load_id") != F.lit(load_id))
-                    .drop("load_id")
-                )
-            derived = rolling.derive(rows, spec, table, history, lookback_minutes)
-            out = derived.withColumn("load_id", F.lit(load_id).cast("long"))
-            out = out.select(*self.fact_schema(table).fieldNames())
-            # rebalance: about one file per day when small; AQE splits a large day over tasks
-            out = out.hint("rebalance", DAY_PARTITION)
-            out.write.mode("append").partitionBy(DAY_PARTITION).parquet(self.fact_path(table))
-
-        new_minutes = materialize(
-            ops.time_rows(cands).join(self.read_time().select("date_time_key"), "date_time_key", "left_anti")
-        )
-        new_minutes.write.mode("append").parquet(self.time_path)
-        new_hosts = materialize(
-            ops.host_rows(cands).join(self.read_hosts(), ["server_name", "host_name"], "left_anti")
-        )
-        new_hosts.write.mode("append").parquet(self.host_path)
-
-        errors = ops.error_rows(matched).withColumn("load_id", F.lit(load_id).cast("long"))
-        (
-            errors.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("load_id")
-            .parquet(self.errors_path)
-        )
-        (
-            statuses.withColumn("load_id", F.lit(load_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("load_id")
-            .parquet(self.status_path)
-        )
-        stored_statuses = self.read_statuses(id_fields).where(F.col("load_id") == F.lit(load_id))
-        return LoadResult(stored_statuses.drop("load_id"), to_write)
+        with ThreadPoolExecutor(WRITES_AT_ONCE) as pool:
+            for written in [pool.submit(write) for write in writes]:
+                written.result()
+        statuses = self.read_statuses(id_fields).where(F.col("load_id") == F.lit(load_id))
+        return LoadResult(statuses.drop("load_id"), arrivals, staging)
+
+    def _fact_write(
+        self, table: str, facts: DataFrame, days: Sequence[str], with_load: Callable[[DataFrame], DataFrame], load_id: int, lookback_minutes: int
+    ) -> Callable[[], None]:
+        """The write of one table's new rows, planned but not run."""
+        history = None
+        if days and any(d.kind != "scalar" for d in self.spec.derived[table]):
+            back = rolling.history_days(days, lookback_minutes)
+            history = self.read_facts(table).where(F.col(DAY_PARTITION).isin(back) & (F.col("load_id") != load_id)).drop("load_id")
+        derived = with_load(rolling.derive(ops.wide_facts(facts, self.spec, table), self.spec, table, history, lookback_minutes))
+        # about one file per day when small; AQE splits a large day over tasks
+        out = derived.select(*self.fact_schema(table).fieldNames()).hint("rebalance", DAY_PARTITION)
+        return lambda: out.write.mode("append").partitionBy(DAY_PARTITION).parquet(self.fact_path(table))
+
+    def _formula_errors(self) -> DataFrame:
+        rows = [(None, ops.BAD_FORMULA, f'"{table}.{d.name}"|"{d.formula}"|"{reason}"') for table, d, reason in self.unusable]
+        found = self.spark.createDataFrame(rows, "host string, error_code string, error_message string")
+        return found.select(F.current_timestamp().alias("date_event"), "*")
 
     # long-form views of what is stored
     def derived_rows(self, kinds: Sequence[str]) -> DataFrame:

@@ -11,14 +11,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tally import schemas
 from tally.operators import revenue as revenue_ops
 from tally.operators import web as web_ops
 from tally.operators.catalog import compile_catalog
-from tally.session import prepare, scratch_dir
-from tally.sources.tables import read_table
+from tally.operators.counters import FACT_KEYS
+from tally.session import Staging, prepare, scratch_dir, spread
+from tally.sources.logs import LOG_IDS, LOG_ORDER, number_lines, raw_log_text, read_counter_logs, with_arrival_text
+from tally.sources.tables import read_or_empty, read_table
 from tally.sources.warehouse import CounterWarehouse
+from tally.streaming.arrivals import arrived, equal_ends, run_in_order
 from tally.streaming.runner import read_batches, run_available, stream_table, write_batch
 
 
@@ -103,7 +107,7 @@ def counter_ingest_stream(samples: DataFrame, warehouse: CounterWarehouse, state
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        warehouse.load(batch, load_id=batch_id)
+        warehouse.load(spread(batch), load_id=batch_id)
 
     run_available(samples, handle, f"{state}/checkpoint", "counter_ingest")
     ids = [samples.schema["arrival_seq"]]
@@ -118,3 +122,53 @@ def stream_counter_ingest(spark: SparkSession, data_dir: str, state: str | None
     warehouse = CounterWarehouse(spark, f"{state}/warehouse", spec)
     stream = stream_table(spark, data_dir, "counter_samples")
     return counter_ingest_stream(stream, warehouse, state)
+
+
+def stream_counter_ingest_multi_batch(spark: SparkSession, data_dir: str, state: str | None = None, batches: int = 4) -> DataFrame:
+    """Load the samples in ``batches`` micro-batches by arrival, then deliver the last one again.
+
+    Returns what each step reported for its samples.  The step after the last batch is the repeated
+    delivery, as after a crash between a batch's writes and its commit.  It must report the same and store nothing.
+    """
+    prepare(spark)
+    state = state or scratch_dir(spark, "stream_counter_ingest_multi_batch")
+    samples = read_table(spark, data_dir, "counter_samples")
+    warehouse = CounterWarehouse(spark, f"{state}/warehouse", compile_catalog(read_table(spark, data_dir, "etl_fields")))
+
+    def load(batch: DataFrame, batch_id: int, step: int | None = None) -> None:
+        result = warehouse.load(spread(batch), load_id=batch_id)
+        write_batch(result.statuses, f"{state}/steps", step or batch_id + 1)
+
+    ends = equal_ends(samples, "arrival_seq", batches)
+    run_in_order(samples, "arrival_seq", ends, load, f"{state}/checkpoint")
+    if ends:
+        last = arrived(samples, "arrival_seq", ends[-2] if len(ends) > 1 else None, ends[-1])
+        load(last, len(ends) - 1, len(ends) + 1)
+    schema = T.StructType([samples.schema["arrival_seq"], T.StructField("status", T.StringType()), T.StructField("batch_id", T.LongType())])
+    steps = read_or_empty(spark, f"{state}/steps", schema)
+    return steps.select(F.col("batch_id").cast("int").alias("step"), "arrival_seq", "status")
+
+
+def log_file_stream(spark: SparkSession, folder: str, warehouse: CounterWarehouse, state: str, files_at_once: int | None = None) -> DataFrame:
+    """Load the log files below ``folder`` as they arrive; return the stored fact keys with the number of their samples.
+
+    A file is delivered whole, once, in some batch, and its lines are numbered and paired with their headers inside
+    that batch, so the keys and numbers do not depend on how files fall into batches.
+    """
+    reader = spark.readStream
+    if files_at_once:
+        reader = reader.option("maxFilesPerTrigger", files_at_once)
+    counts = f"{state}/arrivals"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        staging = Staging(spark, "log-lines")
+        samples = with_arrival_text(read_counter_logs(number_lines(batch, staging.keep)))
+        result = warehouse.load(samples, load_id=batch_id, ids=LOG_IDS, order=LOG_ORDER, keep_staged=True)
+        write_batch(result.arrivals.select(*FACT_KEYS, (F.col("rejected") + 1).alias("samples")), counts, batch_id)
+        result.discard()
+        staging.close()
+
+    run_available(raw_log_text(reader.text(folder)), handle, f"{state}/checkpoint", "log_files")
+    keys = warehouse.stored_keys().schema
+    schema = T.StructType([*(keys[c] for c in FACT_KEYS), T.StructField("samples", T.LongType())])
+    return read_batches(spark, counts, schema).groupBy(*FACT_KEYS).agg(F.sum("samples").alias("samples"))

@@ -272,7 +272,7 @@ def _check_against_naive(wh, matched, context_loads=None, checked_loads=None):
 @pytest.mark.parametrize("which", ["sf01", "odd"])
 def test_rolling_metrics_match_unbucketed_windows(spark, request, which):
     data_dir = request.getfixturevalue(which)
-    wh, result = jobs.load_counter_samples(spark, data_dir, "rolling-check")
+    wh, result = jobs.load_counter_samples(spark, data_dir, "rolling-check", keep_staged=True)
     assert _check_against_naive(wh, _matched_keys(result)) > 0
 
 
@@ -283,8 +283,8 @@ def test_second_load_sees_history_and_first_load_stays(spark, request, tmp_dir,
     spec = cat.compile_catalog(read_table_for(spark, data_dir, "etl_fields"))
     wh = CounterWarehouse(spark, tmp_dir, spec)
     median = exact_median(samples, "arrival_seq")
-    first = wh.load(samples.where(F.col("arrival_seq") <= median), load_id=1)
-    second = wh.load(samples.where(F.col("arrival_seq") > median), load_id=2)
+    first = wh.load(samples.where(F.col("arrival_seq") <= median), load_id=1, keep_staged=True)
+    second = wh.load(samples.where(F.col("arrival_seq") > median), load_id=2, keep_staged=True)
     matched = _matched_keys(first, second)
     assert _check_against_naive(wh, matched, context_loads=[1], checked_loads=[1]) > 0
     assert _check_against_naive(wh, matched, context_loads=None, checked_loads=[2]) > 0
@@ -297,7 +297,7 @@ def test_rollups_match_brute_force(spark, request, which):
     import duckdb
 
     data_dir = request.getfixturevalue(which)
-    _, result = jobs.load_counter_samples(spark, data_dir, "rollup-check")
+    _, result = jobs.load_counter_samples(spark, data_dir, "rollup-check", keep_staged=True)
     values = jobs.fact_values(result.facts).cache()
     long = values.toPandas()
     con = duckdb.connect()
