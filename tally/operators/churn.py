@@ -56,7 +56,7 @@ def paying_months(payments: DataFrame) -> DataFrame:
         F.log1p("payments").alias("log_payments"),
         F.log1p("paying_days").alias("log_days"),
         signed_log(F.col("revenue")).alias("log_revenue"),
-        F.log1p(F.coalesce(F.lag("payments").over(user), F.lit(0.0)) * (F.lag("_month").over(user) == F.col("_month") - 1).cast("int")).alias("log_before"),
+        F.log1p(F.coalesce(F.max("payments").over(user.rangeBetween(-1, -1)), F.lit(0.0))).alias("log_before"),
         F.datediff(F.last_day("period_month"), "_last").cast("double").alias("idle_days"),
         (F.col("_month") - F.first("_month").over(user)).cast("double").alias("tenure"),
         *(value.alias(name) for name, value in recent.items()),

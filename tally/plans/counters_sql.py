@@ -252,3 +252,49 @@ select log_path, line_no, host_name, header, "values" from (
   from timed where ts is not null
 ) where rn = 1
 """
+
+#: Log lines as samples that arrive in the order of their timestamp text.
+_LOGS_AS_SAMPLES = _LOG_SAMPLES + """,
+counter_samples as (
+  select row_number() over (order by split_part(replace("values", '"', ''), ',', 1), "values", line_no, log_path) as arrival_seq,
+         log_path, line_no, host_name, header, "values"
+  from samples where header is not null
+)"""
+_ALL_LOGS = "with " + ",".join([_LOGS_AS_SAMPLES, _PARSED, _COUNTERS, _MATCHED, _STATUS]) + "\n"
+
+COUNTER_LOG_ETL_SQL = _ALL_LOGS + "select log_path, line_no, status from status join counter_samples using (arrival_seq)"
+
+LOG_FACT_SAMPLES_SQL = _ALL_LOGS + "select table_name, date_time_key, server_name, host_name, rejected + 1 as samples from win"
+
+#: Every key that a log's newest line fed is taken before the second load begins.
+COUNTER_LOG_BACKFILL_SQL = _ALL_LOGS + """, newest as (
+  select arrival_seq from (
+    select arrival_seq, row_number() over (partition by log_path order by ts desc, line_no desc) as rn
+    from (select *, try_strptime(left(replace(string_split("values", ',')[1], '"', ''), 19), '%m/%d/%Y %H:%M:%S') as ts from counter_samples)
+    where ts is not null
+  ) where rn = 1
+), taken as (
+  select distinct c.arrival_seq from cand c
+  join (select table_name, date_time_key, server_name, host_name from cand semi join newest using (arrival_seq)) k
+    using (table_name, date_time_key, server_name, host_name)
+)
+select s.log_path, s.line_no, case when t.arrival_seq is not null then 'duplicate key' else status end as status
+from status join counter_samples s using (arrival_seq) left join taken t using (arrival_seq)
+"""
+
+COUNTER_OUTAGES_SQL = _ALL + """, minutes as (select distinct server_name, date_time_key as m from cand),
+gaps as (
+  select server_name, m as last_minute, lead(m) over (partition by server_name order by m) as next_minute,
+         date_diff('minute', m, coalesce(next_minute, (select max(m) from minutes))) as outage_minutes
+  from minutes
+)
+select g.*, (select count(*) from ident i where i.server_name = g.server_name and i.date_time_key > g.last_minute
+             and (g.next_minute is null or i.date_time_key < g.next_minute)) as unstored_samples
+from gaps g where outage_minutes > 610
+"""
+
+STREAM_MULTI_BATCH_SQL = _ALL + """, steps as (
+  select arrival_seq, status, ntile(4) over (order by arrival_seq) as step from status
+)
+select step, arrival_seq, status from steps union all select 5, arrival_seq, status from steps where step = 4
+"""

@@ -156,3 +156,39 @@ from game_paid_users
 group by user_id
 having count(*) >= 2
 """
+
+#: A user-month belongs to a month's bridge by its revenue there and in the month before.
+MRR_BRIDGE_SQL = """
+with paid as (
+  select user_id, cast(date_trunc('month', payment_date) as date) as m, coalesce(sum(revenue_amount_usd), 0) as r
+  from game_payments where payment_date is not null group by all
+), months as (
+  select m from paid union select cast(m + to_months(1) as date) from paid
+), sides as (
+  select months.m, now.r as now, before.r as before,
+         exists (select 1 from paid p where p.user_id is not distinct from u.user_id and p.m < months.m) as known
+  from months cross join (select distinct user_id from paid) u
+  left join paid now on now.m = months.m and now.user_id is not distinct from u.user_id
+  left join paid before on before.m = months.m - to_months(1) and before.user_id is not distinct from u.user_id
+  where now.r is not null or before.r is not null
+)
+select m as period_month, coalesce(sum(before), 0) as opening,
+       coalesce(sum(now) filter (not known), 0) as new_revenue,
+       coalesce(sum(now) filter (known and before is null), 0) as reactivated,
+       coalesce(sum(now - before) filter (now > before), 0) as expansion,
+       coalesce(sum(now - before) filter (now < before), 0) as contraction,
+       coalesce(-sum(before) filter (now is null), 0) as churned,
+       coalesce(sum(now), 0) as closing
+from sides group by m
+"""
+
+LEDGER_REFRESH_SIZES_SQL = """
+with numbered as (
+  select user_id, 1 + coalesce(cast(payment_date >= date '2023-12-29' as int) + cast(payment_date >= date '2023-12-30' as int)
+                               + cast(payment_date >= date '2023-12-31' as int), 0) as refresh
+  from game_payments
+)
+select r.refresh, count(n.refresh) as payments, count(distinct {'u': n.user_id}) filter (n.refresh is not null) as touched_users
+from (values (1), (2), (3), (4)) r(refresh) left join numbered n using (refresh)
+group by r.refresh
+"""

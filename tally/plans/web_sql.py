@@ -197,3 +197,24 @@ select table_suffix, sum(n) as events, sum(n - 1) as duplicate_rows,
                         and {_p('session_engaged')}.double_value is null), 0) as string_engaged
 from d group by table_suffix
 """
+
+PURCHASE_ATTRIBUTION_SQL = f"""
+with {_EVENTS}, purchases as (
+  select distinct user_pseudo_id, event_timestamp, {_p('transaction_id')}.string_value as transaction_id,
+         {_p('currency')}.string_value as currency, {_num('value')} as value
+  from ev where event_name = 'purchase'
+), touches as (
+  select user_pseudo_id, event_timestamp as touch_timestamp, min({_p('campaign')}.string_value) as campaign
+  from ev where {_p('campaign')}.string_value is not null group by all
+)
+select p.*, t.campaign, t.touch_timestamp
+from purchases p asof left join touches t
+  on t.user_pseudo_id = p.user_pseudo_id and t.touch_timestamp <= p.event_timestamp
+"""
+
+REBUILD_EVENT_SHARDS_SQL = f"""
+with dated as (select *, strftime({_DATE}, '%Y%m%d') as day from web_events)
+select day as table_suffix, count(*) as source_rows, count(*) filter (table_suffix is distinct from day) as moved_rows,
+       count(distinct {{'t': event_timestamp, 'n': event_name, 'u': user_pseudo_id, 's': traffic_source, 'p': event_params}}) as events
+from dated group by day
+"""
