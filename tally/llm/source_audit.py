@@ -35,7 +35,7 @@ from tally.llm.words import blocks
 
 #: Bytes of text split into terms at once, and counts that a task holds before it passes them on.
 BLOCK = 1 << 22
-HELD_COUNTS = 1_500_000
+HELD_COUNTS = 750_000
 _LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 _COUNTS = "lang string, term string, docs long, source_no array<int>, n array<long>"
 
