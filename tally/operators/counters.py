@@ -89,7 +89,9 @@ MAX_BROADCAST_LAYOUT_BYTES = 128 * 1024 * 1024
 LAYOUT_BYTES_PER_HEADER_CHAR = 4
 
 
-def header_layouts(samples: DataFrame, spec: CatalogSpec | None = None) -> DataFrame:
+def header_layouts(
+    samples: DataFrame, spec: CatalogSpec | None = None, store: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
     """One row per distinct header line with everything that depends on it alone.
 
     Headers repeat for every sample of a server layout, so splitting them,
@@ -97,8 +99,11 @@ def header_layouts(samples: DataFrame, spec: CatalogSpec | None = None) -> DataF
     instead of once per sample.  With a catalog, ``targets`` lists every
     (position, table, field) the layout feeds, ``tables`` the distinct tables,
     and ``ambiguous`` whether two positions feed one column.
+
+    The distinct headers are stored first.  Otherwise Spark would split the header of every
+    sample before it drops repeated ones, to test whether it has counters.
     """
-    layouts = samples.select(F.col("header").alias("_layout")).distinct()
+    layouts = store(samples.select(F.col("header").alias("_layout")).distinct())
     parts = layouts.select("_layout", fx.header_parts("_layout").alias("header_parts"))
     out = parts.select(
         "_layout",
@@ -147,7 +152,7 @@ def parse_samples(
     it is broadcast when both are small (it is: one row per server layout); otherwise AQE
     chooses the join at run time and splits skewed partitions.
     """
-    joined = _attach_layouts(samples, store(header_layouts(samples, spec)))
+    joined = _attach_layouts(samples, store(header_layouts(samples, spec, store)))
     with_values = joined.withColumn("value_parts", fx.value_parts("values"))
     return with_values.withColumns(
         {

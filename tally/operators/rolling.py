@@ -108,22 +108,26 @@ def _with_fleet_values(rows: DataFrame, fleet: list[Derived], lookback_s: int) -
 def usable_formulas(spark: SparkSession, spec: CatalogSpec) -> tuple[CatalogSpec, list[tuple[str, Derived, str]]]:
     """The catalog with NULL for each formula that Spark cannot evaluate, and those formulas with the reason.
 
-    Every formula is planned alone over an empty table with the columns of its own.
+    The formulas of a table are planned over an empty table with its columns, and one by one if that fails.
     """
-    unusable = []
-    derived: dict[str, list[Derived]] = {}
-    for table in spec.tables:
+
+    def problem(table: str, derived: list[Derived]) -> str | None:
         columns = ["date_time_key timestamp", "server_name string", "host_name string", *(f"{c} double" for c in spec.fields[table])]
         rows = spark.createDataFrame([], ", ".join([*columns, "_matched array<string>"]))
-        derived[table] = []
-        for d in spec.derived[table]:
-            try:
-                derive(rows, replace(spec, derived={table: [d]}), table)
-            except (AnalysisException, ValueError) as reason:
-                unusable.append((table, d, str(reason).partition("\n")[0]))
-                d = replace(d, formula="CAST(NULL AS DOUBLE)", kind="scalar")
-            derived[table].append(d)
-    return replace(spec, derived=derived), unusable
+        try:
+            derive(rows, replace(spec, derived={table: derived}), table)
+        except (AnalysisException, ValueError) as reason:
+            return str(reason).partition("\n")[0]
+        return None
+
+    unusable = []
+    usable = dict(spec.derived)
+    for table, derived in spec.derived.items():
+        if derived and problem(table, derived):
+            reasons = [(d, problem(table, [d])) for d in derived]
+            unusable += [(table, d, reason) for d, reason in reasons if reason]
+            usable[table] = [replace(d, formula="CAST(NULL AS DOUBLE)", kind="scalar") if reason else d for d, reason in reasons]
+    return replace(spec, derived=usable), unusable
 
 
 def derive(

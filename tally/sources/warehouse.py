@@ -40,12 +40,12 @@ from tally import schemas
 from tally.operators import counters as ops
 from tally.operators import rolling
 from tally.operators.catalog import CatalogSpec
-from tally.session import Staging
+from tally.session import Staging, null_on_error
 from tally.sources.tables import read_or_empty
 
 DAY_PARTITION = "label_yyyy_mm_dd"
 #: Tables, dimensions and logs of a load written at the same time.
-WRITES_AT_ONCE = 6
+WRITES_AT_ONCE = 12
 
 
 @dataclass
@@ -213,27 +213,32 @@ class CounterWarehouse:
         won = arrivals.where(new | (F.col("held_by") == load_id))
 
         with_load = lambda df: df.withColumn("load_id", F.lit(load_id).cast("long"))
-        writes = [self._fact_write(table, arrivals.where(new), days, with_load, load_id, lookback_minutes) for table in self.spec.tables]
+        new_facts = arrivals.where(new)
+        writes = [
+            lambda table=table: self._write_facts(table, new_facts, days, with_load, load_id, lookback_minutes) for table in self.spec.tables
+        ]
         minutes = ops.time_rows(loadable).join(self.read_time().select("date_time_key"), "date_time_key", "left_anti")
         hosts = ops.host_rows(loadable.withColumn("host_name", F.col("host_key")))
         hosts = hosts.join(self.read_hosts(), ["server_name", "host_name"], "left_anti")
         errors = ops.error_rows(matched).unionByName(self._formula_errors())
+        errors, statuses = with_load(errors), with_load(ops.statuses(matched, won, ids))
         writes += [
             lambda: minutes.write.mode("append").parquet(self.time_path),
             lambda: hosts.write.mode("append").parquet(self.host_path),
-            lambda: _replace_load(with_load(errors), self.errors_path),
-            lambda: _replace_load(with_load(ops.statuses(matched, won, ids)), self.status_path),
+            lambda: _replace_load(errors, self.errors_path),
+            lambda: _replace_load(statuses, self.status_path),
         ]
-        with ThreadPoolExecutor(WRITES_AT_ONCE) as pool:
+        # the session setting behind formulas is made here, as threads share it
+        with null_on_error(self.spark), ThreadPoolExecutor(WRITES_AT_ONCE) as pool:
             for written in [pool.submit(write) for write in writes]:
                 written.result()
-        statuses = self.read_statuses(id_fields).where(F.col("load_id") == F.lit(load_id))
-        return LoadResult(statuses.drop("load_id"), arrivals, staging)
+        reported = self.read_statuses(id_fields).where(F.col("load_id") == F.lit(load_id))
+        return LoadResult(reported.drop("load_id"), arrivals, staging)
 
-    def _fact_write(
+    def _write_facts(
         self, table: str, facts: DataFrame, days: Sequence[str], with_load: Callable[[DataFrame], DataFrame], load_id: int, lookback_minutes: int
-    ) -> Callable[[], None]:
-        """The write of one table's new rows, planned but not run."""
+    ) -> None:
+        """Append one table's new rows with their derived metrics."""
         history = None
         if days and any(d.kind != "scalar" for d in self.spec.derived[table]):
             back = rolling.history_days(days, lookback_minutes)
@@ -241,7 +246,7 @@ class CounterWarehouse:
         derived = with_load(rolling.derive(ops.wide_facts(facts, self.spec, table), self.spec, table, history, lookback_minutes))
         # about one file per day when small; AQE splits a large day over tasks
         out = derived.select(*self.fact_schema(table).fieldNames()).hint("rebalance", DAY_PARTITION)
-        return lambda: out.write.mode("append").partitionBy(DAY_PARTITION).parquet(self.fact_path(table))
+        out.write.mode("append").partitionBy(DAY_PARTITION).parquet(self.fact_path(table))
 
     def _formula_errors(self) -> DataFrame:
         rows = [(None, ops.BAD_FORMULA, f'"{table}.{d.name}"|"{d.formula}"|"{reason}"') for table, d, reason in self.unusable]

@@ -155,7 +155,7 @@ def log_file_stream(spark: SparkSession, folder: str, warehouse: CounterWarehous
     A file is delivered whole, once, in some batch, and its lines are numbered and paired with their headers inside
     that batch, so the keys and numbers do not depend on how files fall into batches.
     """
-    reader = spark.readStream
+    reader = spark.readStream.option("recursiveFileLookup", True)  # and no columns from folder names
     if files_at_once:
         reader = reader.option("maxFilesPerTrigger", files_at_once)
     counts = f"{state}/arrivals"

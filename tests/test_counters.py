@@ -368,3 +368,25 @@ def test_log_loads_match_brute_force_pairing(spark, request, tmp_dir, which):
         got = sorted(tuple(r) for r in job(spark, data_dir).select(*cols).collect())
         assert got == sorted(tuple(r) for r in want.select(*cols).collect())
         assert len(got) == len(chosen)
+
+
+@pytest.mark.parametrize(
+    "job,query",
+    [
+        (jobs.counter_outages, sql.COUNTER_OUTAGES_SQL),
+        (jobs.counter_log_etl, sql.COUNTER_LOG_ETL_SQL),
+        (jobs.counter_log_backfill, sql.COUNTER_LOG_BACKFILL_SQL),
+    ],
+    ids=lambda x: getattr(x, "__name__", ""),
+)
+def test_outages_and_log_loads_match_reference_sql(spark, odd, job, query):
+    assert assert_same_rows(job(spark, odd), query, odd) > 0
+
+
+def test_loads_leave_no_staged_files(spark, sf001):
+    root = spark.conf.get("spark.checkpoint.dir")
+    jobs.counter_etl(spark, sf001).count()
+    staged = os.path.join(root, "tally", "counter-load")
+    before = set(os.listdir(staged))
+    jobs.counter_etl(spark, sf001).count()
+    assert set(os.listdir(staged)) == before

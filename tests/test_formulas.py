@@ -70,6 +70,36 @@ def test_formulas_of_several_aggregates(spark, tmp_dir):
     assert spark.conf.get("spark.sql.ansi.enabled") == "true"
 
 
+def test_unusable_formulas_cost_only_their_column(spark, tmp_dir):
+    bad = [
+        ("q", "Q/Rate", "rate", "no_column", "avg(missing)", "window"),
+        ("q", "Q/Jobs", "jobs", "no_syntax", "max(jobs", "window"),
+        ("q", "Q/Jobs", "jobs", "no_frame", "count(distinct jobs)", "window"),
+        ("q", "Q/Jobs", "jobs", "distinct_share", "approx_count_distinct(jobs) / count(jobs)", "window"),
+    ]
+    rows = [("a", "01/31/2024 00:00:00", 2, 1), ("a", "01/31/2024 00:01:00", 2, 1), ("a", "x", 2, 1)]
+    results = []
+    for name, extra in (("with", bad), ("without", [])):
+        wh = CounterWarehouse(spark, f"{tmp_dir}/{name}", cat.compile_catalog(_catalog(spark, extra)))
+        statuses = sorted(wh.load(_samples(spark, rows), load_id=1).statuses.collect())
+        results.append((statuses, sorted(wh.read_facts("q").select("date_time_key", *(n for n, _, _ in FORMULAS)).collect())))
+        if extra:
+            facts = wh.read_facts("q").orderBy("date_time_key").select("no_column", "no_syntax", "no_frame", "distinct_share")
+            assert [tuple(r) for r in facts.collect()] == [(None, None, None, 1), (None, None, None, 0.5)]
+            errors = [(r.error_code, r.error_message.split('"')[1]) for r in wh.read_errors().collect()]
+            assert sorted(errors)[:3] == [("bad_formula", f"q.{n}") for n in ("no_column", "no_frame", "no_syntax")]
+            assert [code for code, _ in sorted(errors)[3:]] == ["bad_timestamp"]
+    assert results[0] == results[1]
+
+
+def test_formula_values_keep_rows_without_a_value(spark, sf001):
+    wanted = [("srv_cpu", "busy_pct", "twice", "busy_pct * 2", "scalar"), ("srv_cpu", "busy_pct", "lost", "avg(missing)", "window")]
+    got = jobs.formula_values(spark, sf001, wanted).toPandas()
+    values = jobs.counter_fact_rows(spark, sf001).where("table_name = 'srv_cpu' and field_name = 'busy_pct'").toPandas()
+    assert got[got.field_agg_name == "lost"].value.isna().all() and (got.field_agg_name == "lost").sum() == len(values) > 0
+    assert sorted(got[got.field_agg_name == "twice"].value.dropna()) == sorted(2 * values.value.dropna())
+
+
 def test_large_catalog_loads(spark, tmp_dir):
     aliases = [("q", f"Q/Alias {i}", "rate", None, None, None) for i in range(20_000)]
     wh = CounterWarehouse(spark, tmp_dir, cat.compile_catalog(_catalog(spark, aliases)))

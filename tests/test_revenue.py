@@ -9,6 +9,7 @@ from tally import schemas
 from tally.operators import revenue as ops
 from tally.plans import revenue as jobs
 from tally.plans import revenue_sql as sql
+from tally.operators.churn import churn_risk
 from tally.sources.ledger import LedgerStore
 
 from .compare import assert_same_rows
@@ -144,6 +145,7 @@ ORACLES = [
     (jobs.cohort_retention, sql.COHORT_RETENTION_SQL),
     (jobs.ledger_users_missing, sql.LEDGER_USERS_MISSING_SQL),
     (jobs.paid_user_duplicates, sql.PAID_USER_DUPLICATES_SQL),
+    (jobs.mrr_bridge, sql.MRR_BRIDGE_SQL),
 ]
 
 
@@ -155,15 +157,19 @@ def test_matches_reference_sql(spark, request, which, job, query):
     assert n > 0
 
 
-def _bucket_files(store):
-    out = {}
-    for d in sorted(os.listdir(store.ledger_path)):
-        if d.startswith("user_bucket="):
-            out[d] = sorted(os.listdir(os.path.join(store.ledger_path, d)))
-    return out
+def _files(folder):
+    return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(folder) for f in names if f.endswith(".parquet")}
 
 
-def test_ledger_refresh_rewrites_only_touched_users(spark, tmp_dir):
+def _sorted_rows(df):
+    return sorted(map(tuple, df.collect()), key=repr)
+
+
+def _whole_ledger(payments):
+    return _sorted_rows(ops.movement_ledger(ops.user_month_series(ops.monthly_revenue(payments))).select(*ops.LEDGER_COLUMNS))
+
+
+def test_ledger_refresh_writes_only_touched_users(spark, tmp_dir, monkeypatch):
     store = LedgerStore(spark, tmp_dir, buckets=16)
     first = _payments(
         spark,
@@ -172,19 +178,62 @@ def test_ledger_refresh_rewrites_only_touched_users(spark, tmp_dir):
             (3, D(2022, 2, 1), 4), (None, D(2022, 1, 1), 1), (4, None, 3), (5, D(2022, 1, 1), None),
         ],
     )
-    store.apply(first)
-    before = _bucket_files(store)
-    late = _payments(spark, [(1, D(2022, 2, 7), 6), (1, D(2022, 2, 8), 6)])
-    store.apply(late)
-    after = _bucket_files(store)
-    touched = f"user_bucket={store.spark.range(1).select(F.pmod(F.xxhash64(F.lit(1).cast('bigint')), F.lit(16))).first()[0]}"
-    assert {k: v for k, v in after.items() if k != touched} == {k: v for k, v in before.items() if k != touched}
-    assert after[touched] != before[touched]
+    store.apply(first, batch="first")
+    before = _files(tmp_dir)
+    late = _payments(spark, [(1, D(2022, 2, 7), 6), (1, D(2022, 2, 8), 6), (None, D(2022, 5, 1), 2)])
+    with monkeypatch.context() as broken:  # the refresh dies after its writes
+        broken.setattr(store, "_commit", lambda *a, **k: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            store.apply(late, batch="late")
+    assert _sorted_rows(store.read_ledger()) == _whole_ledger(first)
+    version = store.apply(late, batch="late")
+    assert store.apply(late, batch="late") is None and store.apply(late.limit(0)) is None
     both = first.unionByName(late)
-    want = ops.movement_ledger(ops.user_month_series(ops.monthly_revenue(both)))
-    assert sorted(map(tuple, store.read_ledger().collect()), key=repr) == sorted(
-        map(tuple, want.select(*ops.LEDGER_COLUMNS).collect()), key=repr
-    )
+    assert {k: v for k, v in _files(tmp_dir).items() if k in before} == before
+    assert _sorted_rows(store.read_ledger()) == _whole_ledger(both)
+    assert _sorted_rows(store.read_ledger(version=1)) == _whole_ledger(first)
+    written = {r.version: r.rows for r in store.written_rows().collect()}
+    assert written[version] == sum(row[1] in (1, None) for row in _whole_ledger(both))
+    store.compact()
+    assert len(store.commits()) == 1 and _sorted_rows(store.read_ledger()) == _whole_ledger(both)
+    store.apply(first)
+    assert _sorted_rows(store.read_ledger()) == _whole_ledger(both.unionByName(first))
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_refresh_cost_counts_touched_users_rows(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    cost = jobs.ledger_refresh_cost(spark, data_dir).cache()
+    assert_same_rows(cost, sql.LEDGER_REFRESH_SIZES_SQL, data_dir, ["refresh", "payments", "touched_users"])
+    ledger = jobs.movement_ledger(spark, data_dir)
+    last = spark.read.parquet(f"{data_dir}/game_payments.parquet").where("payment_date >= '2023-12-31'").select("user_id").distinct()
+    touched = ledger.join(last, ledger.user_id.eqNullSafe(last.user_id), "left_semi").count()
+    row = cost.where("refresh = 4").first()
+    assert (row.ledger_rows, row.rewritten_rows) == (ledger.count(), touched)
+
+
+def test_bridge_adds_up(spark, sf01):
+    bridge = jobs.mrr_bridge(spark, sf01)
+    changes = sum(F.col(c) for c in ops.BRIDGE_PARTS[1:-1])
+    assert bridge.where(F.col("opening") + changes != F.col("closing")).isEmpty()
+
+
+def test_churn_risk_ranks_and_does_not_look_ahead(spark, sf01):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    since = D(2023, 1, 1)
+    payments = spark.read.parquet(f"{sf01}/game_payments.parquet")
+    rated = churn_risk(payments, since).cache()
+    known = rated.where("churned is not null")
+    auc = BinaryClassificationEvaluator(rawPredictionCol="p_churn", labelCol="churned").evaluate(known)
+    base = known.agg(F.avg("churned")).first()[0]
+    error, constant = known.agg(F.avg((F.col("p_churn") - F.col("churned")) ** 2), F.avg((F.lit(base) - F.col("churned")) ** 2)).first()
+    assert auc > 0.6 and error < constant
+    # later payments change neither the model nor earlier months' risks
+    early = churn_risk(payments.where("payment_date < '2023-04-01'"), since)
+    pairs = early.alias("e").join(rated.alias("r"), ["user_id", "period_month"]).select(F.abs(F.col("e.p_churn") - F.col("r.p_churn")).alias("d"))
+    assert pairs.count() == early.count() and pairs.agg(F.max("d")).first()[0] < 1e-6
+    assert {r.p_churn for r in churn_risk(payments.where("payment_date >= '2023-11-01'"), since).collect()} == {0.5}
 
 
 @pytest.mark.parametrize("which", ["sf01", "odd"])

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from tally import schemas
 from tally.operators import web as web_ops
 from tally.operators.catalog import compile_catalog
-from tally.plans import counters, revenue, web
+from tally.plans import counters, counters_sql, revenue, web
 from tally.sources.tables import read_table
 from tally.sources.warehouse import CounterWarehouse
 from tally.streaming import jobs
+from tally.streaming.arrivals import equal_ends, run_in_order
 from tally.streaming.runner import read_batches, stream_folder, write_batch
 
-from .compare import _norm
+from .compare import _norm, assert_same_rows
 
 
 def _rows(df, columns=None):
@@ -144,3 +145,34 @@ def test_streams_read_tables_stored_as_folders_and_resume(spark, sf001, tmp_dir,
     want = web.session_segments(spark, tmp_dir)
     assert 0 < before < after.count()
     assert _rows(after, want.columns) == _rows(want)
+
+
+def test_batches_in_arrival_order_and_a_replay(spark, sf001):
+    steps = jobs.stream_counter_ingest_multi_batch(spark, sf001)
+    assert_same_rows(steps, counters_sql.STREAM_MULTI_BATCH_SQL, sf001)
+
+
+def test_ordered_stream_resumes_after_its_last_batch(spark, tmp_dir):
+    table = spark.range(10).withColumnRenamed("id", "n")
+    seen = []
+    for ends in ([3, 6], [3, 6, 9]):
+        run_in_order(table, "n", ends, lambda batch, i: seen.append((i, sorted(r.n for r in batch.collect()))), tmp_dir)
+    assert seen == [(0, [0, 1, 2, 3]), (1, [4, 5, 6]), (2, [7, 8, 9])]
+    assert equal_ends(table, "n", 4) == [2, 5, 7, 9] and equal_ends(table.limit(0), "n", 4) == []
+
+
+@pytest.mark.parametrize("split", [[["a"], ["b", "c"]], [["c", "b", "a"]]])
+def test_log_file_stream_does_not_depend_on_batches(spark, odd, tmp_dir, split):
+    """Each group of files arrives before a further start of the stream; the last start finds nothing new."""
+    lines = read_table(spark, odd, "perf_log_lines").orderBy("log_path", "line_no").collect()
+    paths = dict(zip("abc", sorted({r.log_path for r in lines})))
+    spec = compile_catalog(read_table(spark, odd, "etl_fields"))
+    wh = CounterWarehouse(spark, f"{tmp_dir}/warehouse", spec)
+    for group in [*split, []]:
+        for name in group:
+            path = f"{tmp_dir}/logs{paths[name]}"
+            os.makedirs(os.path.dirname(path), exist_ok=True)
+            with open(path, "w") as file:
+                file.writelines(f"{r.line}\n" for r in lines if r.log_path == paths[name])
+        counts = jobs.log_file_stream(spark, f"{tmp_dir}/logs", wh, f"{tmp_dir}/state", files_at_once=2)
+    assert assert_same_rows(counts, counters_sql.LOG_FACT_SAMPLES_SQL, odd) == wh.stored_keys().count()

@@ -1,11 +1,13 @@
 import datetime as dt
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from tally import schemas
 from tally.operators import web as ops
+from tally.operators.as_of import with_latest
 from tally.plans import web as jobs
 from tally.plans import web_sql as sql
 
@@ -158,6 +160,8 @@ ORACLES = [
     (jobs.param_key_conflicts, sql.PARAM_KEY_CONFLICTS_SQL),
     (jobs.page_path, sql.PAGE_PATH_SQL),
     (jobs.web_events_quality, sql.WEB_EVENTS_QUALITY_SQL),
+    (jobs.purchase_attribution, sql.PURCHASE_ATTRIBUTION_SQL),
+    (jobs.rebuild_event_shards, sql.REBUILD_EVENT_SHARDS_SQL),
 ]
 
 
@@ -188,3 +192,32 @@ def test_propensity_ranks_and_calibrates(spark, request, which):
     assert abs(stats[0] - stats[1]) <= 0.01
     assert 0.0 <= stats[2] and stats[3] <= 1.0
     assert _auc(scored, "p_purchase") >= _auc(segments, "engagement_time_msec") - 0.01
+
+
+@pytest.mark.parametrize("block", [1, 7, 1000])
+def test_latest_entry_equals_brute_force(spark, block):
+    rng = random.Random(block)
+    entries = {(rng.choice("ab"), rng.randrange(200)): f"v{i}" for i in range(40)}
+    rows = [(rng.choice(["a", "b", "c", None]), rng.randrange(-5, 205), i) for i in range(150)]
+    found = with_latest(
+        spark.createDataFrame(rows, "k string, t long, i int"),
+        spark.createDataFrame([(k, t, v) for (k, t), v in entries.items()], "k string, t long, v string"),
+        "k", "t", "v", block,
+    )
+    latest = lambda k, t: max(((at, v) for (key, at), v in entries.items() if key == k and at <= t), default=(0, None))[1]
+    assert {r.i: r.v for r in found.collect()} == {i: latest(k, t) for k, t, i in rows}
+
+
+def test_repeated_key_fails_reports_that_drop_its_value(spark):
+    twice = [("engagement_time_msec", (None, 5, None, None))]
+    events = spark.createDataFrame([_event("u", 1, (2021, 1, 5, 1, 0), "page_view", msec=4, extra=twice)], schemas.WEB_EVENTS)
+    with pytest.raises(Exception, match="more than once"):
+        ops.campaign_performance(ops.session_segments(events)).collect()
+
+
+def test_rebuilding_the_rebuilt_store_changes_nothing(spark, odd, tmp_dir):
+    jobs.rebuild_event_shards(spark, odd, f"{tmp_dir}/web_events.parquet").collect()
+    again = jobs.rebuild_event_shards(spark, tmp_dir)
+    assert again.where("events != source_rows or moved_rows > 0").isEmpty()
+    stored, rebuilt = (ops.distinct_events(jobs.all_events(spark, d)) for d in (tmp_dir, odd))
+    assert stored.exceptAll(rebuilt).isEmpty() and rebuilt.exceptAll(stored).isEmpty()
