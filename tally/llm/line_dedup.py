@@ -178,20 +178,21 @@ def duplicate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     found = map_columns(source, ["text"], ["doc_id", "text_hash"], hashed, _line_rows)
     lines = stored(_one_row_each(found, "hash", "halves"))
     first = lines.groupBy("hash").agg(F.min(F.struct("place", "halves")).alias("first")).select("hash", "first.*")
-    copies = (
-        lines.select("hash", "place")
-        .join(first.select("hash", F.col("place").alias("first")), "hash")
-        .where("first < place")
-        .select("place", "first", F.lit(True).alias("exact"))
-    )
-
     wanted = _lines_sharing_a_half(first)
     same_document = F.col("doc_id").eqNullSafe(F.col("wanted_id")) & (F.col("text_hash") == F.col("wanted_hash"))
     keyed = T.StructType([line, *(T.StructField(c, T.ArrayType(T.LongType())) for c in ("key", "role"))])
     neighbourhood = map_columns(
         source.join(wanted, same_document), ["text", "wanted"], ["doc_id", "text_hash"], keyed, _variant_rows
     )
-    near = _one_edit_apart(stored(_one_row_each(neighbourhood, "key", "role")))
+    near = stored(_one_edit_apart(stored(_one_row_each(neighbourhood, "key", "role"))))
+    # a copy of a line that itself is near an earlier one matches that one too
+    origins = first.select("hash", "place").join(near.withColumnRenamed("first", "near"), "place", "left")
+    copies = (
+        lines.select("hash", "place")
+        .join(origins.withColumnRenamed("place", "origin"), "hash")
+        .where("origin < place")
+        .select("place", F.coalesce("near", "origin").alias("first"), F.col("near").isNull().alias("exact"))
+    )
     return copies.unionByName(near.withColumn("exact", F.lit(False))).select(
         "place.*", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line").alias("first_line"), "exact"
     )

@@ -31,9 +31,10 @@ from pyspark.sql import types as T
 from tally.llm.batches import map_columns
 
 SPACE = "▁"
-MEMORY_WORDS = 1_000_000
+#: Words and pairs of neighbours that a worker remembers, about 80 and 50 MB.
+MEMORY_WORDS = 400_000
 LONGEST_REMEMBERED = 64
-MEMORY_NEIGHBOURS = 1_000_000
+MEMORY_NEIGHBOURS = 250_000
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 NEVER = float("-inf")
 

@@ -291,3 +291,12 @@ def test_captures_are_judged_by_the_list_of_their_day(spark):
         (7, 'http://bad.example', null) as t(host, url, fetched_at)""").withColumnRenamed("host", "page_id")
     got = {r.page_id: r.category for r in judge_captures(captures, entries).collect()}
     assert got == {1: None, 2: "spam", 3: None, 4: "malware", 5: None, 6: None, 7: None}
+
+
+def test_copies_are_reported_against_the_earliest_match(spark):
+    """Made-up lines: a line, one with a changed word, a copy of that one, and a copy of the first."""
+    line = "one two three four five six seven eight nine ten"
+    near = line.replace("five", "other")
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([line, near, near, line])], "doc_id long, text string")
+    found = {r.doc_id: (r.first_doc_id, r.first_line, r.exact) for r in line_dedup.duplicate_lines(docs).collect()}
+    assert found == {1: (0, 0, False), 2: (0, 0, False), 3: (0, 0, True)}
