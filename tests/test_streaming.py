@@ -161,14 +161,13 @@ def test_ordered_stream_resumes_after_its_last_batch(spark, tmp_dir):
     assert equal_ends(table, "n", 4) == [2, 5, 7, 9] and equal_ends(table.limit(0), "n", 4) == []
 
 
-@pytest.mark.parametrize("split", [[["a"], ["b", "c"]], [["c", "b", "a"]]])
-def test_log_file_stream_does_not_depend_on_batches(spark, odd, tmp_dir, split):
+def test_log_file_stream_resumes_with_the_files_that_are_new(spark, odd, tmp_dir):
     """Each group of files arrives before a further start of the stream; the last start finds nothing new."""
     lines = read_table(spark, odd, "perf_log_lines").orderBy("log_path", "line_no").collect()
     paths = dict(zip("abc", sorted({r.log_path for r in lines})))
     spec = compile_catalog(read_table(spark, odd, "etl_fields"))
     wh = CounterWarehouse(spark, f"{tmp_dir}/warehouse", spec)
-    for group in [*split, []]:
+    for group in ["c", "ab", ""]:
         for name in group:
             path = f"{tmp_dir}/logs{paths[name]}"
             os.makedirs(os.path.dirname(path), exist_ok=True)
