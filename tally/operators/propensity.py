@@ -11,12 +11,11 @@ Features come only from a segment's engagement and traffic attributes:
 An unregularised logistic regression with intercept is fitted on all
 segments; at its optimum the mean predicted probability equals the observed
 purchase rate.  Training is distributed (each optimiser step is one
-aggregation over the cached feature rows); scoring is a per-row projection.
+aggregation over the stored feature rows); scoring is a per-row projection.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, OneHotEncoder, QuantileDiscretizer, VectorAssembler
@@ -24,6 +23,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tally.session import materialize
+
 CATEGORIES = ("source", "medium", "event_campaign")
 HASHED_FEATURES = 1 << 14
 ENGAGEMENT_BINS = 32
@@ -58,10 +59,8 @@ def propensity_pipeline(max_iter: int = 100) -> Pipeline:
 
 def purchase_propensity(segments: DataFrame, max_iter: int = 100) -> DataFrame:
     """Each segment with its learned purchase probability ``p_purchase``."""
-    rows = feature_rows(segments).persist(StorageLevel.MEMORY_AND_DISK)
-    fitted = propensity_pipeline(max_iter).fit(rows)
-    rows.unpersist()
-    scored = fitted.transform(rows)
+    rows = materialize(feature_rows(segments))
+    scored = propensity_pipeline(max_iter).fit(rows).transform(rows)
     p = vector_to_array(F.col("probability"))[1]
     keys = ["event_date", "source", "medium", "event_campaign", "session_id", "user_pseudo_id"]
     return scored.select(*keys, "purchase", p.alias("p_purchase"))

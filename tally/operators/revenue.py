@@ -206,10 +206,14 @@ def mrr_report(payments: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def ledger_summary(ledger: DataFrame, by: Iterable[str] = ()) -> DataFrame:
-    """Movement totals per month and type (and any extra keys): amount, users, rows."""
+    """Movement totals per month and type (and any extra keys): amount, users, rows.
+
+    A ledger holds a user once per month and type.  With extra keys it has been joined, and may repeat users.
+    """
+    users = F.count_distinct("user_id") if by else F.count("user_id")
     return ledger.groupBy("period_month", "type_r", *by).agg(
         F.sum("month_revenue").cast("decimal(38,2)").alias("amount"),
-        F.count_distinct("user_id").alias("users"),
+        users.alias("users"),
         F.count(F.lit(1)).alias("movement_rows"),
     )
 

@@ -48,19 +48,6 @@ def filter_shards(events: DataFrame, lo: str, hi: str) -> DataFrame:
     return events.where(F.col("table_suffix").between(F.lit(lo), F.lit(hi)))
 
 
-def project_events(events: DataFrame) -> DataFrame:
-    """The columns the reports read, with traffic source and medium flattened."""
-    return events.select(
-        "event_timestamp",
-        "event_name",
-        "user_pseudo_id",
-        F.col("traffic_source.source").alias("source"),
-        F.col("traffic_source.medium").alias("medium"),
-        "event_params",
-        "table_suffix",
-    )
-
-
 def filter_events(events: DataFrame, names: Iterable[str]) -> DataFrame:
     """Events whose name is in ``names``."""
     return events.where(F.col("event_name").isin(list(names)))
