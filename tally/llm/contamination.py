@@ -16,7 +16,6 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterable, Sequence
 
-import ahocorasick
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +46,8 @@ class BenchmarkAutomaton:
             size = min(window, len(words))
             for at in range(len(words) - size + 1 if words else 0):
                 windows.setdefault(tuple(words[at : at + size]), set()).add("" if item is None else str(item))
+        import ahocorasick
+
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
         for key, found in windows.items():
             self.automaton.add_word(key, (len(key), tuple(found)))
