@@ -15,8 +15,9 @@ m - ceil(percent * m / 100) + k shingles:
 * sets near the boundary do both, and the boundary is where the rows emitted by the one
   and the list entries read by the other cost least over the sizes at hand.
 
-Equal sets are reduced to one first.  Sets that meet under a key form a family through
-links to the smallest set of the key, never all pairs.  Families are then compared exactly in
+Equal sets are reduced to one first.  Sets that meet under a key are told apart by sketches, which never part
+two linked sets.  What is left forms families through spanning links, never all pairs.  Without the sketches, chance
+meetings would chain unrelated sets into families that grow faster than the corpus.  Families are then compared exactly in
 tiles of bounded size: a family that exceeds a tile is split by size, as linked sets are of similar size,
 and dealt into blocks, and each pair of blocks is one tile.  A tile returns one link for each member at most.
 
@@ -27,10 +28,11 @@ has no other.  Columns other than the two named are ignored.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,6 +52,9 @@ SCAN_COST = 3.0
 #: Members and shingles of one block of a family.
 BLOCK_SETS = 512
 BLOCK_SHINGLES = 1_000_000
+#: Bits of the smallest sketch, and of the filter that spares most texts a shuffle.
+SKETCH_BITS = 256
+FILTER_BITS = 26
 
 
 def shingle_set(data: bytes, words: int) -> np.ndarray:
@@ -147,6 +152,35 @@ def signature(found: np.ndarray, boundary: int, percent: int) -> np.ndarray:
     return np.concatenate([mix(k + np.uint64(c)) for c in sorted(classes) for k in keys]).view(np.int64)
 
 
+def sketch(found: np.ndarray) -> bytes:
+    """One bit for each slot that holds an odd number of a set's shingles; larger sets have more slots."""
+    width = max(SKETCH_BITS, 1 << len(found).bit_length())
+    slots = (found & np.uint64(width - 1)).astype(np.int64)
+    return np.packbits((np.bincount(slots, minlength=width) & 1).astype(bool)).tobytes()
+
+
+def possible_links(sizes: np.ndarray, sketches: list[bytes], percent: int) -> list[tuple[int, int]]:
+    """Spanning links of the sets whose sketches allow that they link.
+
+    Two sketches differ in at most as many bits as the sets in shingles.  A longer sketch is folded to the
+    shortest, which keeps this true.
+    """
+    width = min(map(len, sketches))
+    folded = np.stack([np.bitwise_xor.reduce(np.frombuffer(x, dtype=np.uint64).reshape(-1, width // 8), axis=0) for x in sketches])
+    left, out = np.arange(len(sizes)), []
+    while len(left):
+        root, left = left[0], left[1:]
+        reached = [root]
+        while reached and len(left):
+            at = reached.pop()
+            apart = np.bitwise_count(folded[left] ^ folded[at]).sum(axis=1, dtype=np.int64)
+            near = apart * (100 + percent) <= (sizes[left] + sizes[at]) * (100 - percent)
+            new, left = left[near].tolist(), left[~near]
+            reached += new
+            out += [(int(root), i) for i in new]
+    return out
+
+
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Which sets link with which, as a square table, by exact intersection sizes."""
     count = len(sets)
@@ -205,14 +239,71 @@ def _compare_tiles(words: int, percent: int):
     return run
 
 
-def _families(sets: DataFrame) -> DataFrame:
-    """``set`` and ``family`` of the sets that meet another one under some key."""
-    keyed = sets.select("set", F.explode("keys").alias("key")).repartition("key")
-    met = keyed.groupBy("key").agg(F.min("set").alias("a"), F.max("set").alias("z")).where("a < z").select("key", "a")
-    edges = keyed.join(met, "key").select("a", F.col("set").alias("b"))
+def _compare_sketches(percent: int):
+    """Read groups one after another (rows sorted by group) and return the links that their sketches allow."""
+
+    def run(batches):
+        group, names, sizes, sketches = None, [], [], []
+
+        def links():
+            found = possible_links(np.array(sizes), sketches, percent) if len(names) > 1 else []
+            a, b = ([names[pair[side]] for pair in found] for side in (0, 1))
+            return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+        for batch in batches:
+            for at, name, size, bits in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if at != group:
+                    if len(names) > 1:
+                        yield links()
+                    group, names, sizes, sketches = at, [], [], []
+                names.append(name)
+                sizes.append(size)
+                sketches.append(bits)
+        yield links()
+
+    return run
+
+
+def _families(sets: DataFrame, percent: int) -> DataFrame:
+    """``set`` and ``family`` of the sets that meet another one under some key and may link with it."""
+    one_each = sets.groupBy("set").agg(F.first("keys").alias("keys"))
+    of_key = Window.partitionBy("key")
+    # Near copies meet under many keys; keys with the same sets make one group.
+    group = F.bit_xor(F.xxhash64("set")).over(of_key).alias("group")
+    keyed = one_each.select("set", F.explode("keys").alias("key")).select("set", group, F.count("*").over(of_key).alias("n"))
+    met = keyed.where("n > 1").select("group", "set").distinct()
+    sketches = sets.groupBy("set").agg(F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
+    groups = met.join(sketches, "set").select("group", "set", "n_shingles", "sketch").repartition("group").sortWithinPartitions("group")
+    edges = groups.mapInArrow(_compare_sketches(percent), "a long, b long")
     return connected_components(edges).select(F.col("node").alias("set"), F.col("component").alias("family"))
 
 
+def _possibly_in(hashes: DataFrame, column: str) -> Callable[[DataFrame, bool], DataFrame]:
+    """A filter for rows by their ``column``: those whose value may be in ``hashes``, or those whose value is not.
+
+    It is a table of bits whose size does not depend on the data.  A join behind it shuffles few rows besides those it needs.
+    """
+    slot = F.col(column).bitwiseAND((1 << FILTER_BITS) - 1)
+    bit = F.expr(f"shiftleft(1L, cast({column} & 63 as int))")
+    rows = hashes.groupBy(F.shiftright(slot, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    table = np.zeros(1 << (FILTER_BITS - 6), dtype=np.int64)
+    table[rows["at"].to_numpy()] = rows["bits"].to_numpy()
+    shared = hashes.sparkSession.sparkContext.broadcast(table)
+
+    def choose(df: DataFrame, inside: bool = True) -> DataFrame:
+        place = df.columns.index(column)
+
+        def run(batches):
+            for batch in batches:
+                values = batch.column(place).to_numpy()
+                found = shared.value[(values & ((1 << FILTER_BITS) - 1)) >> 6] >> (values & 63) & 1
+                yield batch.filter(pa.array(found == inside))
+
+        return df.mapInArrow(run, df.schema)
+
+    return choose
+
+
 def _tiles(members: DataFrame, percent: int) -> DataFrame:
     """Deal each family into blocks and give every pair of blocks a tile.
 
@@ -252,25 +343,26 @@ def _components(docs: DataFrame, words: int, percent: int, doc_id: str, text: st
         def work(column):
             found = [ordered_set(data, words, shared.value) for data in utf8(column)]
             names = [int(mix(mix(x).sum(keepdims=True)).view(np.int64)[0]) if len(x) else None for x in found]
-            return [len(x) for x in found], names, [signature(x, boundary, percent) for x in found]
+            keys = [signature(x, boundary, percent) for x in found]
+            return [len(x) for x in found], names, keys, [sketch(x) if len(k) else None for x, k in zip(found, keys)]
 
         return work
 
-    fields = T.StructType(
-        [T.StructField("n_shingles", T.LongType()), T.StructField("set", T.LongType()), T.StructField("keys", T.ArrayType(T.LongType()))]
-    )
+    kinds = {"n_shingles": T.LongType(), "set": T.LongType(), "keys": T.ArrayType(T.LongType()), "sketch": T.BinaryType()}
+    fields = T.StructType([T.StructField(name, kind) for name, kind in kinds.items()])
     named = docs.withColumn("text_hash", F.xxhash64("text"))
     found = stored(map_columns(named, ["text"], ["doc_id", "text_hash"], fields, start))
     meeting = found.where("size(keys) > 0")
-    families = _families(meeting.groupBy("set").agg(F.first("keys").alias("keys")))
+    families = _families(meeting, percent)
     one = F.min(F.struct(F.col("doc_id").alias("one_id"), F.col("text_hash").alias("one_hash"), "n_shingles")).alias("one")
     members = stored(meeting.groupBy("set").agg(one).select("set", "one.*").join(families, "set"))
     is_one = F.col("doc_id").eqNullSafe(F.col("one_id")) & (F.col("text_hash") == F.col("one_hash"))
-    placed = named.join(_tiles(members, percent), is_one).select("tile", "set", "text")
+    wanted = _possibly_in(members.select(F.col("one_hash").alias("text_hash")), "text_hash")
+    placed = wanted(named).join(_tiles(members, percent), is_one).select("tile", "set", "text")
     links = placed.repartition("tile").sortWithinPartitions("tile").mapInArrow(_compare_tiles(words, percent), "a long, b long")
     groups = connected_components(links).select(F.col("node").alias("set"), "component")
 
-    return found.drop("keys").join(groups, "set", "left").withColumn("component", F.coalesce("component", "set")).drop("set")
+    return found.drop("keys", "sketch").join(groups, "set", "left").withColumn("component", F.coalesce("component", "set")).drop("set")
 
 
 def jaccard_groups(
@@ -297,6 +389,7 @@ def one_of_each_group(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     judged = stored(members.join(first, "component").select(*names, order.eqNullSafe(F.col("first")).alias("stays")))
     gone = judged.where("not stays").select("__id", "__hash")
     repeated = judged.where("stays").groupBy("__id", "__hash").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    hashed = docs.withColumn("__text_hash", F.xxhash64(quoted(text)))
     same = F.col(quoted(doc_id)).eqNullSafe(F.col("__id")) & (F.xxhash64(quoted(text)) == F.col("__hash"))
     if repeated.isEmpty():
         return docs.join(gone, same, "left_anti")

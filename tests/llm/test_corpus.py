@@ -143,6 +143,18 @@ def test_one_row_stays_of_each_group(spark):
     assert (7, None) in left
 
 
+def test_sets_that_only_meet_by_chance_form_no_family(spark):
+    rng = np.random.default_rng(3)
+    apart = [np.unique(rng.integers(0, 1 << 62, 300 + 5 * i, dtype=np.uint64)) for i in range(12)]
+    close = [np.unique(np.concatenate([apart[0][i:], rng.integers(0, 1 << 62, i, dtype=np.uint64)])) for i in (4, 9, 14)]
+    # every set meets the next one under a key, as in a chain
+    rows = [(i, [i, i + 1], len(x), bytearray(jaccard_join.sketch(x))) for i, x in enumerate([*apart, *close])]
+    rows += [(20 + i, [99], len(x), bytearray(jaccard_join.sketch(x))) for i, x in enumerate([apart[0], *close])]
+    sets = spark.createDataFrame(rows, "set long, keys array<long>, n_shingles long, sketch binary")
+    found = {r.set: r.family for r in jaccard_join._families(sets, 90).collect()}
+    assert found == {12: 12, 13: 12, 14: 12, 20: 20, 21: 20, 22: 20, 23: 20}
+
+
 def test_components_of_a_long_path(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, 101), (101, 100), (7, 7), (None, 3)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
