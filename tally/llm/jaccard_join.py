@@ -390,8 +390,11 @@ def one_of_each_group(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     gone = judged.where("not stays").select("__id", "__hash")
     repeated = judged.where("stays").groupBy("__id", "__hash").agg(F.count("*").alias("n")).where("n > 1").drop("n")
     hashed = docs.withColumn("__text_hash", F.xxhash64(quoted(text)))
-    same = F.col(quoted(doc_id)).eqNullSafe(F.col("__id")) & (F.xxhash64(quoted(text)) == F.col("__hash"))
-    if repeated.isEmpty():
-        return docs.join(gone, same, "left_anti")
-    copies = docs.join(repeated, same, "left_semi").dropDuplicates([doc_id, text])
-    return docs.join(gone.unionByName(repeated), same, "left_anti").unionByName(copies)
+    same = F.col(quoted(doc_id)).eqNullSafe(F.col("__id")) & (F.col("__text_hash") == F.col("__hash"))
+    copies = None if repeated.isEmpty() else hashed.join(repeated, same, "left_semi").dropDuplicates([doc_id, text])
+    if copies is not None:
+        gone = gone.unionByName(repeated)
+    # Most documents stay; only the others and a few more are shuffled.
+    concerned = _possibly_in(gone.select(F.col("__hash").alias("__text_hash")), "__text_hash")
+    left = concerned(hashed, inside=False).unionByName(concerned(hashed).join(gone, same, "left_anti"))
+    return (left if copies is None else left.unionByName(copies)).drop("__text_hash")

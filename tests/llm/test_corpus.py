@@ -155,6 +155,14 @@ def test_sets_that_only_meet_by_chance_form_no_family(spark):
     assert found == {12: 12, 13: 12, 14: 12, 20: 20, 21: 20, 22: 20, 23: 20}
 
 
+def test_filter_by_hash_keeps_every_row_on_one_side(spark):
+    rows = spark.range(-500, 500).select(F.col("id").alias("n"), F.xxhash64("id").alias("h"))
+    choose = jaccard_join._possibly_in(rows.where("n % 50 = 0").select("h"), "h")
+    inside, outside = ({r.n for r in choose(rows, side).collect()} for side in (True, False))
+    assert inside | outside == set(range(-500, 500)) and not inside & outside
+    assert set(range(-500, 500, 50)) <= inside and len(inside) < 30
+
+
 def test_components_of_a_long_path(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, 101), (101, 100), (7, 7), (None, 3)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
