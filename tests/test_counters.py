@@ -10,6 +10,7 @@ from tally.operators import catalog as cat
 from tally.operators import counters as ops
 from tally.plans import counters as jobs
 from tally.plans import counters_sql as sql
+from tally.session import Staging, small_scans
 from tally.sources.logs import latest_samples, read_counter_logs, read_log_lines
 from tally.operators.stats import exact_median
 from tally.sources.tables import read_table as read_table_for
@@ -390,3 +391,14 @@ def test_loads_leave_no_staged_files(spark, sf001):
     before = set(os.listdir(staged))
     jobs.counter_etl(spark, sf001).count()
     assert set(os.listdir(staged)) == before
+
+
+def test_tasks_that_sort_staged_rows_read_little(spark):
+    staging = Staging(spark, "test")
+    rows = staging.keep(spark.range(0, 1_000_000, 1, 1).select(F.rand(1).alias("x")), group_bytes=1 << 20)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    with small_scans(spark, 1 << 20):
+        most = rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    staging.close()
+    assert most < 400_000
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
