@@ -64,14 +64,15 @@ def clickstream_stream(spark: SparkSession, events: DataFrame, state: str) -> tu
 
     Late events simply land in a later batch: their partials merge with the
     earlier ones, so lateness never drops or changes anything.
+
+    Both results read the batch's files.  A cached batch would hold every event unpacked, and a task
+    would take up the cached rows of a whole file split, many times the split's size.
     """
     seg_path, page_path = f"{state}/segments", f"{state}/landing"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         write_batch(web_ops.segment_partials(batch), seg_path, batch_id)
         write_batch(web_ops.landing_pages(batch), page_path, batch_id)
-        batch.unpersist()
 
     run_available(_report_range(events), handle, f"{state}/checkpoint", "clickstream")
     empty = _empty(spark, "web_events")

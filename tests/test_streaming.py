@@ -75,6 +75,20 @@ def test_batch_replay_replaces_its_own_rows(spark, tmp_dir):
     assert read_batches(spark, path, df.schema).count() == 4
 
 
+def test_clickstream_batches_are_not_cached(spark, sf001, tmp_dir, monkeypatch):
+    """Tasks read file splits, not the unpacked rows of a cached batch."""
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    before, held = set(cached().keySet()), []
+
+    def write(rows, path, batch_id):
+        write_batch(rows, path, batch_id)
+        held.extend(set(cached().keySet()) - before)
+
+    monkeypatch.setattr(jobs, "write_batch", write)
+    jobs.stream_session_segments(spark, sf001, tmp_dir)
+    assert held == []
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_clickstream_streams_equal_batch_reports(spark, request, tmp_dir, which):
     data_dir = request.getfixturevalue(which)
