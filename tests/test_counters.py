@@ -270,6 +270,18 @@ def _check_against_naive(wh, matched, context_loads=None, checked_loads=None):
     return checked
 
 
+def test_first_arrivals_carry_only_their_own_tables_values(spark, sf001):
+    """The duplicate check sorts a row for each sample and table, so none may hold the sample's whole list of counters."""
+    samples = read_table_for(spark, sf001, "counter_samples")
+    spec = cat.compile_catalog(read_table_for(spark, sf001, "etl_fields"))
+    winners = ops.plan_load(samples, spec, once=True).winners
+    plan = winners._jdf.queryExecution().optimizedPlan().toString()
+    sorted_rows = plan.partition("Aggregate")[2].partition("Generate")[0]
+    assert "_order" in sorted_rows
+    assert "matched" not in sorted_rows
+    assert "lambda" not in sorted_rows
+
+
 @pytest.mark.parametrize("which", ["sf01", "odd"])
 def test_rolling_metrics_match_unbucketed_windows(spark, request, which):
     data_dir = request.getfixturevalue(which)
