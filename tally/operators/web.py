@@ -264,15 +264,26 @@ def purchase_attribution(events: DataFrame, block_seconds: int = 86_400) -> Data
     return found.select(*purchases.columns, "touch.campaign", "touch.touch_timestamp")
 
 
-def distinct_events(events: DataFrame) -> DataFrame:
-    """Each event once, with its own UTC day as ``table_suffix``.
+def distinct_events(events: DataFrame, rows_at_once: int = 100_000) -> DataFrame:
+    """Each event once, with its own UTC day as ``table_suffix``, dealt so that a task holds few days.
 
-    Events are the same if all other columns are equal, nested lists in order.  Copies are
-    dropped before the shuffle where they meet.
+    Events are the same if all other columns are equal, nested lists in order.  Each day is cut into parts of
+    about ``rows_at_once`` rows by a hash of the event, and events are dealt by day and part.  So one
+    shuffle brings copies together and makes the days ready to be stored.  An event with more copies
+    than that would fill a task, so its copies are dropped where they meet, before a shuffle of their own.
     """
     same = [c for c in events.columns if c != "table_suffix"]
     day = F.date_format(event_date(), "yyyyMMdd").alias("table_suffix")
-    return events.select(*same).distinct().select(*same, day).select(*events.columns)
+    keyed = events.select(*same, day, F.xxhash64(*same).alias("_hash"))
+    rows, top = keyed.agg(F.count(F.lit(1)), F.expr("approx_top_k(_hash, 1000, 20000)")).first()
+    frequent = F.col("_hash").isin([item["item"] for item in top if item["count"] > rows_at_once])
+    parts = events.select(day).groupBy("table_suffix").agg((F.count(F.lit(1)) / rows_at_once + 1).cast("bigint").alias("_parts"))
+    part = F.pmod("_hash", F.coalesce("_parts", F.lit(1))).alias("_part")
+    tasks = max(events.sparkSession.sparkContext.defaultParallelism, rows // rows_at_once + 1)
+    dealt = keyed.where(~frequent).join(F.broadcast(parts), "table_suffix", "left").select(*keyed.columns, part)
+    rare = dealt.repartition(tasks, "table_suffix", "_part").distinct()
+    often = keyed.where(frequent).distinct().repartition("table_suffix")
+    return rare.select(*events.columns).unionByName(often.select(*events.columns))
 
 
 def moved_rows(events: DataFrame) -> DataFrame:

@@ -22,5 +22,5 @@ def scan_date_shards(spark: SparkSession, path: str, lo: str, hi: str) -> DataFr
 
 
 def write_date_shards(events: DataFrame, path: str) -> None:
-    """Store events in one folder ``table_suffix=yyyyMMdd`` per shard; a large day is split over several files."""
-    events.hint("rebalance", "table_suffix").write.mode("errorifexists").partitionBy("table_suffix").parquet(path)
+    """Store events in one folder ``table_suffix=yyyyMMdd`` per shard, with a file for each task that holds some of the day."""
+    events.write.mode("errorifexists").partitionBy("table_suffix").parquet(path)

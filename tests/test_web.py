@@ -221,3 +221,17 @@ def test_rebuilding_the_rebuilt_store_changes_nothing(spark, odd, tmp_dir):
     assert again.where("events != source_rows or moved_rows > 0").isEmpty()
     stored, rebuilt = (ops.distinct_events(jobs.all_events(spark, d)) for d in (tmp_dir, odd))
     assert stored.exceptAll(rebuilt).isEmpty() and rebuilt.exceptAll(stored).isEmpty()
+
+
+def test_events_are_dealt_by_day_and_frequent_copies_apart(spark, sf001):
+    events = jobs.all_events(spark, sf001)
+    copied = events.unionByName(events.limit(1).withColumn("_n", F.explode(F.sequence(F.lit(1), F.lit(3000)))).drop("_n"))
+    same = [c for c in events.columns if c != "table_suffix"]
+    once = ops.distinct_events(copied, rows_at_once=500)
+    assert once.select(*same).exceptAll(events.select(*same).distinct()).isEmpty()
+    assert once.count() == events.select(*same).distinct().count()
+    # one shuffle by day and part of the day for all events but the copied one
+    shuffles = once._jdf.queryExecution().executedPlan().toString().split("hashpartitioning(")[1:]
+    wide = [s for s in shuffles if "event_params" in s.partition("REPARTITION")[0].partition("\n")[0]]
+    assert any(s.startswith("table_suffix") and "_part" in s.partition(")")[0] for s in shuffles)
+    assert len(wide) == 1
