@@ -282,6 +282,20 @@ def test_first_arrivals_carry_only_their_own_tables_values(spark, sf001):
     assert "lambda" not in sorted_rows
 
 
+def test_samples_are_compared_whole_before_they_are_split_by_table(spark):
+    """Made-up samples of one minute: the second feeds a table more than the first, the third repeats the second."""
+    fact = lambda table, value: (table, ["x"], [value])
+    rows = [(1, ["a"], [fact("a", 1.0)]), (2, ["b", "a"], [fact("b", 2.0), fact("a", 2.0)]), (3, ["b", "a"], [fact("b", 3.0), fact("a", 3.0)])]
+    pivot = "array<struct<table_name:string,fields:array<string>,values:array<double>>>"
+    samples = spark.createDataFrame(rows, f"arrival_seq long, tables array<string>, pivot {pivot}")
+    minute = F.lit("2024-01-01 00:00:00").cast("timestamp").alias("date_time_key")
+    loadable = samples.select("*", F.struct("arrival_seq").alias("_order"), minute, F.lit("s").alias("server_name"), F.lit("h").alias("host_name"))
+    firsts = ops.first_arrivals(loadable, ["arrival_seq"], ["a", "b"])
+    assert "Generate" not in firsts._jdf.queryExecution().optimizedPlan().toString()
+    won = ops.arrivals_by_table(firsts, ["arrival_seq"], ["a", "b"]).select("table_name", "arrival_seq", "metrics", "rejected")
+    assert sorted(tuple(r) for r in won.collect()) == [("a", 1, {"x": 1.0}, 2), ("b", 2, {"x": 2.0}, 1)]
+
+
 @pytest.mark.parametrize("which", ["sf01", "odd"])
 def test_rolling_metrics_match_unbucketed_windows(spark, request, which):
     data_dir = request.getfixturevalue(which)
