@@ -10,7 +10,9 @@ from tally.operators import catalog as cat
 from tally.operators import counters as ops
 from tally.plans import counters as jobs
 from tally.plans import counters_sql as sql
+from tally.operators.rolling import with_trailing_copies
 from tally.session import Staging, small_scans
+from tally.sources.tables import read_or_empty
 from tally.sources.logs import latest_samples, read_counter_logs, read_log_lines
 from tally.operators.stats import exact_median
 from tally.sources.tables import read_table as read_table_for
@@ -428,3 +430,16 @@ def test_tasks_that_sort_staged_rows_read_little(spark):
     staging.close()
     assert most < 400_000
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
+def test_trailing_copies_and_empty_tables_need_no_second_read(spark, tmp_dir):
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    rows = spark.range(5).select((F.col("id") * 30).alias("t"))
+    copies = with_trailing_copies(rows, F.col("t"), 20, 60)
+    assert "Union" not in plan(copies)
+    got = sorted(tuple(r) for r in copies.select("t", "_bucket", "_copy").collect())
+    assert got == [(0, 0, False), (30, 0, False), (60, 1, False), (90, 1, False), (120, 2, False)]
+    late = with_trailing_copies(rows.where("t = 30"), F.col("t"), 30, 60).select("_bucket", "_copy")
+    assert sorted(tuple(r) for r in late.collect()) == [(0, False), (1, True)]
+    stored = read_or_empty(spark, os.path.join(tmp_dir, "absent"), rows.schema)
+    assert "Join" not in plan(rows.join(stored, "t", "left_anti"))
