@@ -443,3 +443,22 @@ def test_trailing_copies_and_empty_tables_need_no_second_read(spark, tmp_dir):
     assert sorted(tuple(r) for r in late.collect()) == [(0, False), (1, True)]
     stored = read_or_empty(spark, os.path.join(tmp_dir, "absent"), rows.schema)
     assert "Join" not in plan(rows.join(stored, "t", "left_anti"))
+
+
+def test_shuffles_of_a_load_grow_with_its_samples(spark, tmp_dir, monkeypatch):
+    """However few shuffle partitions a session has, one task must not sort a share of all samples."""
+    monkeypatch.setattr("tally.sources.warehouse.SORTED_ROWS", 10)
+    settings = {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        spec = cat.compile_catalog(spark.createDataFrame(CATALOG, schemas.ETL_FIELDS))
+        rows = [_values(f"01/31/2024 {m // 60:02}:{m % 60:02}:00", m, 1, 1) for m in range(100)]
+        result = CounterWarehouse(spark, tmp_dir, spec).load(_samples(spark, rows), load_id=0, keep_staged=True)
+        assert len(result.arrivals.inputFiles()) > 5
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
+        result.discard()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
