@@ -37,9 +37,13 @@ from tally.llm.batches import map_columns, quoted
 #: Characters of a text encoded at once, and words whose ids a task remembers.
 BLOCK = 1 << 20
 MEMORY_WORDS = 1_000_000
+#: Byte-level models write a byte that is no visible Latin-1 character as one from U+0100 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate(sorted({*range(256)} - _VISIBLE))}
 
 _BEFORE_SPACE = re.compile(r"(?<=\S) ")
 _SPACE_RUN = re.compile(r"\s ")
+_LINE_END = re.compile(r"^[^\W_]+[.,]?\n[^\W_]")
 
 
 class WordMemory(dict):
@@ -57,16 +61,35 @@ class WordMemory(dict):
         shape = self.tokenizer.pre_tokenizer
         if self.tokenizer.normalizer is not None or "ByteLevel(add_prefix_space=False" not in str(shape):
             raise ValueError(f"{path} is not a plain byte-level tokenizer")
+        self.model = self.tokenizer.model
+        # a special token made of letters could stand within a word
+        special = self.tokenizer.get_added_tokens_decoder().values()
+        self.plain_words = not any(token.content.strip().isalpha() for token in special)
+        self.marks = {mark: self.encode(mark) for mark in ".,\n"}
 
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.kind).tobytes()
 
+    def encode_letters(self, word: str) -> bytes:
+        """Ids of letters, with a space before them or without, which nothing splits before the merges."""
+        if not (self.plain_words and word.removeprefix(" ").isalpha()):
+            return self.encode(word)
+        written = word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        return np.array([token.id for token in self.model.tokenize(written)], dtype=self.kind).tobytes()
+
     def __missing__(self, word: str) -> bytes:
         if len(self) >= MEMORY_WORDS:
             self.clear()
         stem = word[:-1]
-        # A full stop or comma after letters is a token of its own.
-        ids = self[stem] + self.encode(word[-1]) if word[-1:] in (".", ",") and stem.isalpha() else self.encode(" " + word)
+        if _LINE_END.search(word):
+            # A line break between visible characters is a token of its own.
+            line, rest = word.split("\n", 1)
+            ids = self[line] + self.marks["\n"] + self.encode_letters(rest)
+        elif word[-1:] in (".", ",") and stem.isalpha():
+            # So is a full stop or comma after letters.
+            ids = self[stem] + self.marks[word[-1]]
+        else:
+            ids = self.encode_letters(" " + word)
         self[word] = ids
         return ids
 

@@ -85,6 +85,18 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, docs, none, texts, tmp
     assert token_files.read_token_files(spark, f"{tmp_dir}/nothing").isEmpty()
 
 
+def test_plain_words_are_not_split_again_before_the_merges(monkeypatch):
+    memory = token_files.WordMemory(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "<u2")
+    ids = lambda text: np.array(memory.tokenizer.encode(text, add_special_tokens=False).ids, "<u2").tobytes()
+    rng = random.Random(3)
+    parts = [*"a é ß 中 😀 ª ² 1 . , - _ 's <|endoftext|> \u0301 \u00a0 Stone".split(" "), " ", "  ", "\n", "\n\n", "\r\n", "\t", "\x00"]
+    for text in ["".join(rng.choices(parts, k=rng.randint(1, 9))) for _ in range(3000)]:
+        assert memory.encode_text(text) == ids(text), text
+    monkeypatch.setattr(memory, "encode", None)
+    for word in ["river", "lamp,", "çedar.\nÜber"]:
+        assert memory[word] == ids(f" {word}")
+
+
 def test_piece_ids_equal_those_of_the_library(docs, none, texts):
     from sentencepiece import SentencePieceProcessor
 
