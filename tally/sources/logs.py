@@ -48,7 +48,8 @@ def number_lines(raw: DataFrame, store: Callable[[DataFrame], DataFrame] = mater
     text source: each split's lines are numbered by their order inside the
     split, and each split is offset by the line counts of the file's earlier
     splits (a prefix sum over a table with one row per split).  The lines
-    are stored first so that they are numbered exactly once.
+    are stored first so that they are numbered exactly once.  The offsets are stored
+    too: Spark then knows how few they are, and need not shuffle the lines to join them.
     """
     raw = store(raw.withColumn("_row", F.monotonically_increasing_id()))
     splits = raw.groupBy("log_path", "_split").agg(
@@ -57,8 +58,8 @@ def number_lines(raw: DataFrame, store: Callable[[DataFrame], DataFrame] = mater
     before = Window.partitionBy("log_path").orderBy("_split").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    offsets = splits.select(
-        "log_path", "_split", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    offsets = store(
+        splits.select("log_path", "_split", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     )
     lines = raw.join(offsets, ["log_path", "_split"])
     line_no = F.col("_offset") + F.col("_row") - F.col("_first") + F.lit(1)

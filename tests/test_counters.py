@@ -13,7 +13,7 @@ from tally.plans import counters_sql as sql
 from tally.operators.rolling import with_trailing_copies
 from tally.session import Staging, small_scans
 from tally.sources.tables import read_or_empty
-from tally.sources.logs import latest_samples, read_counter_logs, read_log_lines
+from tally.sources.logs import latest_samples, number_lines, read_counter_logs, read_log_lines
 from tally.operators.stats import exact_median
 from tally.sources.tables import read_table as read_table_for
 from tally.sources.warehouse import CounterWarehouse
@@ -462,3 +462,17 @@ def test_shuffles_of_a_load_grow_with_its_samples(spark, tmp_dir, monkeypatch):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def test_lines_are_numbered_without_a_shuffle(spark):
+    """Made-up lines of one file, too many to broadcast, and the few offsets of its splits."""
+    staging, name = Staging(spark, "test"), "spark.sql.autoBroadcastJoinThreshold"
+    lines = spark.range(20_000).select(F.lit("a.csv").alias("log_path"), F.lit(0).alias("_split"), F.sha2(F.col("id").cast("string"), 256).alias("line"))
+    before = spark.conf.get(name)
+    spark.conf.set(name, "100000")
+    try:
+        plan = number_lines(lines, staging.keep)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(name, before)
+        staging.close()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
